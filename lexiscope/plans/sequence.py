@@ -10,6 +10,12 @@ levels: within each (partition, group) piece, which is at most one partition
 of rows, and across the pieces of a group, a table with at most
 ``partitions + groups`` rows.  Adding the two gives, for each row, the sum of
 ``weight`` over the rows before it in its group.
+
+The numbered rows are checkpointed before the two levels branch off.  Range
+bounds come from sampling, so two separately planned range exchanges may cut
+the keys differently; reading one materialised copy keeps piece numbers
+consistent, and the copy in the shared checkpoint folder also survives the
+loss of an executor.
 """
 
 from __future__ import annotations
@@ -19,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexiscope.session import checkpoint_root
+
 PIECE = "_piece"
 
 
@@ -44,8 +52,11 @@ def exclusive_running_sum(
     """
     group = list(group)
     order = list(order)
-    with_piece = ranged_df.withColumn(PIECE, F.spark_partition_id()).withColumn(
-        "_w", weight.cast("long")
+    checkpoint_root(ranged_df.sparkSession)
+    with_piece = (
+        ranged_df.withColumn(PIECE, F.spark_partition_id())
+        .withColumn("_w", weight.cast("long"))
+        .checkpoint(eager=True)
     )
     within = Window.partitionBy(PIECE, *group).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1
