@@ -17,7 +17,7 @@ from lexiscope.plans.sequence import exclusive_running_sum, ranged
 
 
 def distinct_lines(corpus_lines: DataFrame) -> DataFrame:
-    """One row per (file, line_no)."""
+    """One row per (file, line_no); repeated rows are exact copies."""
     return corpus_lines.dropDuplicates(["file", "line_no"])
 
 
