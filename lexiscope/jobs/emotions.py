@@ -163,3 +163,36 @@ EMOTION_PROFILE_BY_DECADE_SQL = with_corpus(
 SELECT *, n / sum(n) OVER (PARTITION BY decade) AS share FROM g
 """
 )
+
+
+def similar_documents_by_emotion(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For every document, the k others whose emotion profile is most alike (cosine)."""
+    from lexiscope.plans.similarity import similar_documents
+
+    i = Inputs(spark, tables_dir)
+    return similar_documents(ops.emotion_profile(i.words, i.emotions), k)
+
+
+_VEC = ", ".join(
+    f"coalesce(max(n) FILTER (WHERE emotion = '{e}'), 0)::DOUBLE"
+    for e in ["anger", "anticipation", "disgust", "fear", "joy", "sadness", "surprise", "trust"]
+)
+_DOT_AB = " + ".join(f"a.v[{j}] * b.v[{j}]" for j in range(1, 9))
+_DOT_AA = " + ".join(f"a.v[{j}] * a.v[{j}]" for j in range(1, 9))
+_DOT_BB = " + ".join(f"b.v[{j}] * b.v[{j}]" for j in range(1, 9))
+
+SIMILAR_DOCUMENTS_BY_EMOTION_SQL = with_corpus(
+    _PROFILE_SELECT
+    + f"""
+, vec AS (SELECT doc_id, [{_VEC}] AS v FROM profile GROUP BY doc_id),
+pairs AS (
+  SELECT a.doc_id, b.doc_id AS other_doc_id,
+         ({_DOT_AB}) / (sqrt({_DOT_AA}) * sqrt({_DOT_BB})) AS similarity
+  FROM vec a JOIN vec b ON a.doc_id <> b.doc_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY similarity DESC, other_doc_id) AS rank FROM pairs
+)
+SELECT doc_id, other_doc_id, similarity, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 5
+"""
+)

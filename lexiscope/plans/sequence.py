@@ -64,10 +64,23 @@ def exclusive_running_sum(
     rows = with_piece.withColumn("_in_piece", F.coalesce(F.sum("_w").over(within), F.lit(0)))
 
     pieces = with_piece.groupBy(PIECE, *group).agg(F.sum("_w").alias("_piece_total"))
-    across = (
-        Window.partitionBy(*group).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-        if group
-        else Window.orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    if not group:
+        # One total per partition: a proven bound, so the offsets are summed
+        # on the driver and applied as a literal map instead of a window
+        # that would gather the table into a single partition.
+        totals = sorted((r[PIECE], r["_piece_total"]) for r in pieces.collect())
+        offsets, running = [], 0
+        for piece, total in totals:
+            offsets += [F.lit(piece), F.lit(running)]
+            running += total
+        piece_offset = (
+            F.element_at(F.create_map(*offsets), F.col(PIECE)) if offsets else F.lit(0)
+        )
+        return rows.withColumn(out, piece_offset.cast("long") + F.col("_in_piece")).drop(
+            PIECE, "_w", "_in_piece"
+        )
+    across = Window.partitionBy(*group).orderBy(PIECE).rowsBetween(
+        Window.unboundedPreceding, -1
     )
     piece_offsets = pieces.select(
         PIECE,
