@@ -14,11 +14,19 @@ from pyspark.sql import functions as F
 from lexiscope.functions.text import is_kept, kept_tokens, word_tokens
 from lexiscope.plans.joins import small_side
 from lexiscope.plans.sequence import exclusive_running_sum, ranged
+from lexiscope.session import shuffle_partitions
 
 
-def distinct_lines(corpus_lines: DataFrame) -> DataFrame:
-    """One row per (file, line_no); repeated rows are exact copies."""
-    return corpus_lines.dropDuplicates(["file", "line_no"])
+def distinct_lines(corpus_lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per (file, line_no); repeated rows are exact copies.
+
+    Lines are hash-partitioned on the key first, so the whole de-duplication
+    (a sort-based aggregate, since the text is kept) runs after the shuffle
+    in every task instead of pre-sorting text where it is read; repeats are
+    rare, so a map-side pass would save little.
+    """
+    n = partitions or shuffle_partitions(corpus_lines.sparkSession)
+    return corpus_lines.repartition(n, "file", "line_no").dropDuplicates(["file", "line_no"])
 
 
 def tokenize(corpus_lines: DataFrame) -> DataFrame:
