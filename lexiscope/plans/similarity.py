@@ -67,7 +67,9 @@ def similar_documents(profile: DataFrame, k: int = 5, start_width: int = 32) ->
     """(doc_id, other_doc_id, similarity, rank) for the k most similar others."""
     spark = profile.sparkSession
     checkpoint_root(spark)
-    docs = profile_vectors(profile)
+    # Eight numbers per document, read by every round: materialise once so
+    # the rounds do not replay tokenizing the corpus.
+    docs = profile_vectors(profile).checkpoint(eager=True)
 
     # 1. Groups of identical vectors, each with its k+1 smallest members.
     groups = docs.groupBy("vec").agg(F.min("doc_id").alias("gid"))
@@ -99,8 +101,8 @@ def similar_documents(profile: DataFrame, k: int = 5, start_width: int = 32) ->
     pending = ordered.select("gid", "rank")
     width = max(start_width, k)
     while True:
-        found, done = _band_round(ordered, pending, width, k, total)
-        found = found.checkpoint(eager=True)
+        found = _band_round(ordered, pending, width, k).checkpoint(eager=True)
+        done = _certified(ordered, pending, found, width, k, total).checkpoint(eager=True)
         part = found.join(done, "gid", "left_semi")
         certified = part if certified is None else certified.unionByName(part)
         pending = pending.join(done, "gid", "left_anti").checkpoint(eager=True)
@@ -123,12 +125,8 @@ def similar_documents(profile: DataFrame, k: int = 5, start_width: int = 32) ->
     return both.where(F.col("rank") <= k).select("doc_id", "other_doc_id", "similarity", "rank")
 
 
-def _band_round(ordered: DataFrame, pending: DataFrame, width: int, k: int, total: int):
-    """Best k cross-group candidates of each pending vector within ``width`` places.
-
-    Returns (found, done): ``found`` holds (gid, other_doc_id, similarity) and
-    ``done`` the gids whose answer is proven exact.
-    """
+def _band_round(ordered: DataFrame, pending: DataFrame, width: int, k: int) -> DataFrame:
+    """(gid, other_doc_id, similarity): best k cross-group candidates within ``width`` places."""
     a = pending.join(ordered.select("gid", "vec", "p"), "gid", "inner")
     a = a.select(
         F.col("gid").alias("a_gid"),
@@ -159,9 +157,14 @@ def _band_round(ordered: DataFrame, pending: DataFrame, width: int, k: int, tota
     )
     best = Window.partitionBy("a_gid").orderBy(F.col("similarity").desc(), "other_doc_id")
     top = cands.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k)
-    found = top.select(F.col("a_gid").alias("gid"), "other_doc_id", "similarity")
+    return top.select(F.col("a_gid").alias("gid"), "other_doc_id", "similarity")
+
 
-    stats = top.groupBy(F.col("a_gid").alias("gid")).agg(
+def _certified(
+    ordered: DataFrame, pending: DataFrame, found: DataFrame, width: int, k: int, total: int
+) -> DataFrame:
+    """(gid): pending vectors whose k best candidates are proven to be the true k best."""
+    stats = found.groupBy("gid").agg(
         F.count(F.lit(1)).alias("n_found"), F.min("similarity").alias("s_k")
     )
     # Projection gap to the nearest vector outside the band, on each side.
@@ -183,5 +186,4 @@ def _band_round(ordered: DataFrame, pending: DataFrame, width: int, k: int, tota
     proven = everything | (
         (F.coalesce(F.col("n_found"), F.lit(0)) >= k) & (bound < F.col("s_k") - _MARGIN)
     )
-    done = info.where(proven).select("gid")
-    return found, done
+    return info.where(proven).select("gid")
