@@ -7,9 +7,11 @@ parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lexiscope.functions.text import tone
 from lexiscope.jobs.common import Inputs
-from lexiscope.jobs.reference_sql import with_corpus
+from lexiscope.jobs.reference_sql import DUCKDB_WORD_PATTERN, with_corpus
 from lexiscope.operators import lexicons as ops
 from lexiscope.session import work_path
 from lexiscope.sources import files
@@ -80,3 +82,91 @@ def lexicon_table_scan(
 
 
 LEXICON_TABLE_SCAN_SQL = "SELECT lang, word, sentiment, value FROM emotion_lexicon WHERE lang = 'english'"
+
+
+def lexicon_store(spark: SparkSession, tables_dir: str, lexicon: str = "nrc") -> DataFrame:
+    """Store the three lexicons as one bundle, then reload a single one by name.
+
+    Only the named lexicon's folder is read back.
+    """
+    path = work_path(spark, "lexicon-bundle")
+    write_lexicon_bundle(ops.lexicon_bundle(Inputs(spark, tables_dir).lexicons), path)
+    return read_lexicon_bundle(spark, path, lexicon)
+
+
+LEXICON_STORE_SQL = with_corpus(
+    "SELECT 'nrc' AS lexicon, word, sentiment, CAST(NULL AS INTEGER) AS value FROM nrc_clean"
+)
+
+
+def lexicon_active_rows(
+    spark: SparkSession, tables_dir: str, language: str = "english"
+) -> DataFrame:
+    """Switched-on (word, sentiment) rows of one language, repeats kept."""
+    return ops.active_emotion_rows(Inputs(spark, tables_dir).lexicons.emotion, language)
+
+
+LEXICON_ACTIVE_ROWS_SQL = (
+    "SELECT word, sentiment FROM emotion_lexicon WHERE lang = 'english' AND value > 0"
+)
+
+
+def lexicon_distinct(spark: SparkSession, tables_dir: str, language: str = "english") -> DataFrame:
+    """The switched-on rows without repeats (the cleaned emotion lexicon)."""
+    return ops.emotion_lexicon_clean(Inputs(spark, tables_dir).lexicons.emotion, language)
+
+
+LEXICON_DISTINCT_SQL = with_corpus("SELECT word, sentiment FROM nrc_clean")
+
+
+def lexicon_binary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The binary lexicon scored +1 for 'positive' and -1 for any other label."""
+    return ops.scored_lexicon(Inputs(spark, tables_dir).lexicons, "bing")
+
+
+LEXICON_BINARY_SQL = with_corpus("SELECT word, score FROM bing")
+
+
+def lexicon_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weighted lexicon with its weight as the score."""
+    return ops.scored_lexicon(Inputs(spark, tables_dir).lexicons, "afinn")
+
+
+LEXICON_WEIGHTED_SQL = with_corpus("SELECT word, score FROM afinn")
+
+
+def lexicon_emotion_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two polarities of the cleaned emotion lexicon scored +1 and -1."""
+    return ops.scored_lexicon(Inputs(spark, tables_dir).lexicons, "nrc")
+
+
+LEXICON_EMOTION_POLARITY_SQL = with_corpus("SELECT word, score FROM nrc")
+
+
+def tone_label(spark: SparkSession, tables_dir: str, lexicon: str = "bing") -> DataFrame:
+    """Every scored lexicon row with its tone: 'positive' from 0 up, else 'negative'."""
+    scored = ops.scored_lexicon(Inputs(spark, tables_dir).lexicons, lexicon)
+    return scored.withColumn("tone", tone(F.col("score")))
+
+
+TONE_LABEL_SQL = with_corpus(
+    "SELECT word, score, CASE WHEN score >= 0 THEN 'positive' ELSE 'negative' END AS tone FROM bing"
+)
+
+
+UNMATCHABLE_LEXICON_ENTRIES_SQL = with_corpus(
+    f"""
+, candidates AS (
+  SELECT DISTINCT lexicon, word FROM (SELECT lexicon, word FROM lex_all UNION ALL SELECT 'emotions', word FROM emotions)
+),
+toks AS (
+  SELECT lexicon, word,
+         list_filter(regexp_extract_all(lower(replace(word, 'İ', 'i' || chr(775))), '{DUCKDB_WORD_PATTERN}'),
+                     lambda w: regexp_matches(w, '[a-z]')) AS t
+  FROM candidates
+)
+SELECT lexicon, word,
+       CASE WHEN len(t) >= 2 THEN 'several tokens' WHEN len(t) = 0 THEN 'no token' ELSE 'changed' END AS reason
+FROM toks WHERE NOT (len(t) = 1 AND t[1] = word)
+"""
+)

@@ -26,13 +26,17 @@ def _signed(label):
     return F.when(label == "positive", F.lit(1)).otherwise(F.lit(-1)).cast("int")
 
 
+def active_emotion_rows(emotion: DataFrame, language: str = "english") -> DataFrame:
+    """(word, sentiment) rows switched on (value > 0) for one language, repeats kept."""
+    return emotion.where((F.col("lang") == F.lit(language)) & (F.col("value") > 0)).select(
+        F.col("word").cast("string").alias("word"),
+        F.col("sentiment").cast("string").alias("sentiment"),
+    )
+
+
 def emotion_lexicon_clean(emotion: DataFrame, language: str = "english") -> DataFrame:
     """Distinct (word, sentiment) pairs switched on (value > 0) for one language."""
-    return (
-        emotion.where((F.col("lang") == F.lit(language)) & (F.col("value") > 0))
-        .select("word", "sentiment")
-        .distinct()
-    )
+    return active_emotion_rows(emotion, language).distinct()
 
 
 def lexicon_emotions(emotion: DataFrame, language: str = "english") -> DataFrame:
