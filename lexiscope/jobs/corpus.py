@@ -1,7 +1,7 @@
 """Jobs over the manifest and the corpus lines: catalog, tokens and word statistics.
 
 Every job takes ``(spark, tables_dir, ...)`` and returns a DataFrame; the
-``*_SQL`` constants are DuckDB reference queries for the default parameters.
+``*_SQL`` constants are DuckDB queries stating the expected result for the default parameters.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.jobs.common import Inputs
-from lexiscope.jobs.reference_sql import with_corpus
+from lexiscope.jobs.corpus_sql import with_corpus
 from lexiscope.operators import catalog as cat_ops
 from lexiscope.operators import tokens as tok_ops
 from lexiscope.operators.lexicons import lexicon_words

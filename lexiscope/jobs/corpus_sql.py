@@ -1,4 +1,4 @@
-"""Common table expressions for DuckDB reference queries over the input tables.
+"""Common table expressions for DuckDB queries stating the expected result over the input tables.
 
 Each job module states, beside its code, a plain SQL query that computes the
 same result with the default parameters; the test suite runs both and

@@ -1,7 +1,7 @@
 """Emotion jobs over the English emotion lexicon.
 
 Emotion results do not depend on the lexicon choice or chunk size of the
-sentiment jobs.  The ``*_SQL`` constants are DuckDB reference queries for the
+sentiment jobs.  The ``*_SQL`` constants are DuckDB queries stating the expected result for the
 default parameters.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexiscope.jobs.common import Inputs
-from lexiscope.jobs.reference_sql import with_corpus
+from lexiscope.jobs.corpus_sql import with_corpus
 from lexiscope.operators import emotions as ops
 from lexiscope.operators.lexicons import emotion_lexicon_clean as clean_lexicon
 

@@ -1,6 +1,6 @@
 """Lexicon jobs: checks, normalisation and the stored bundle.
 
-The ``*_SQL`` constants are DuckDB reference queries for the default
+The ``*_SQL`` constants are DuckDB queries stating the expected result for the default
 parameters.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lexiscope.functions.text import tone
 from lexiscope.jobs.common import Inputs
-from lexiscope.jobs.reference_sql import DUCKDB_WORD_PATTERN, with_corpus
+from lexiscope.jobs.corpus_sql import DUCKDB_WORD_PATTERN, with_corpus
 from lexiscope.operators import lexicons as ops
 from lexiscope.session import work_path
 from lexiscope.sources import files

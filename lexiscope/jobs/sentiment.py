@@ -2,7 +2,7 @@
 
 Parameters follow the app: lexicon ``bing`` and chunk size 2000 by default,
 15 contributor words and 120 cloud words.  The ``*_SQL`` constants are DuckDB
-reference queries for the default parameters.
+queries stating the expected result for the default parameters.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.jobs.common import Inputs
-from lexiscope.jobs.reference_sql import with_corpus
+from lexiscope.jobs.corpus_sql import with_corpus
 from lexiscope.operators import sentiment as ops
 from lexiscope.operators.emotions import emotion_profile
 from lexiscope.operators.tokens import chunk_tokens

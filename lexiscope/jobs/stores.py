@@ -1,7 +1,7 @@
 """Preparation jobs that write stores: tokens, catalog and the prepared corpus.
 
 Stores go under the session's shared checkpoint folder unless a path is
-given.  The ``*_SQL`` constants are DuckDB reference queries of what the
+given.  The ``*_SQL`` constants are DuckDB queries stating the expected result of what the
 stores hold when read back.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.jobs.common import Inputs
-from lexiscope.jobs.reference_sql import with_corpus
+from lexiscope.jobs.corpus_sql import with_corpus
 from lexiscope.operators.catalog import catalog_text_join
 from lexiscope.session import work_path
 from lexiscope.sources.stores import (

@@ -1,4 +1,4 @@
-"""Run a job and its DuckDB reference SQL over the same tables and compare rows."""
+"""Run a job and the DuckDB SQL stated beside it over the same tables and compare rows."""
 
 from __future__ import annotations
 
