@@ -14,9 +14,11 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``limit`` rows.
 
     Counting runs one job over ``df``; callers pass lookup tables only.  A
-    larger table is returned unmarked, so Spark plans a shuffle join and
-    adaptive execution may still switch to a broadcast at run time.
+    larger table is marked for a sort-merge join instead: the optimizer's size
+    estimate for exploded tokens can be small enough that it would otherwise
+    broadcast the token side, and a sort-merge join lets adaptive execution
+    split skewed keys.
     """
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
-    return df
+    return df.hint("merge")

@@ -24,3 +24,14 @@ def test_scan_prunes_columns(spark, sf001):
     i = Inputs(spark, sf001)
     text = plan_text(i.words)
     assert "ReadSchema: struct<file:string,line_no:bigint,text:string>" in text
+
+
+def test_large_lookup_falls_back_to_sort_merge(spark):
+    from lexiscope.plans.joins import small_side
+
+    tokens = spark.range(1000).withColumnRenamed("id", "k")
+    lookup = spark.range(50).withColumnRenamed("id", "k")
+    small = plan_text(tokens.join(small_side(lookup, limit=100), "k"))
+    large = plan_text(tokens.join(small_side(lookup, limit=10), "k"))
+    assert "BroadcastHashJoin" in small
+    assert "SortMergeJoin" in large and "BroadcastHashJoin" not in large
