@@ -13,6 +13,7 @@ from lexiscope.jobs.common import Inputs
 from lexiscope.jobs.corpus_sql import with_corpus
 from lexiscope.operators import catalog as cat_ops
 from lexiscope.operators import tokens as tok_ops
+from lexiscope.operators import words as word_ops
 from lexiscope.operators.lexicons import lexicon_words
 from lexiscope.sources.stores import write_quarantine
 
@@ -163,9 +164,7 @@ WHERE p.file NOT IN (SELECT file FROM listed)
 
 def corpus_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus-wide occurrences and document frequency of every kept word."""
-    from lexiscope.operators.words import corpus_word_frequencies as freqs
-
-    return freqs(Inputs(spark, tables_dir).words)
+    return word_ops.corpus_word_frequencies(Inputs(spark, tables_dir).words)
 
 
 CORPUS_WORD_FREQUENCIES_SQL = with_corpus(
@@ -175,11 +174,9 @@ CORPUS_WORD_FREQUENCIES_SQL = with_corpus(
 
 def unmatched_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The most frequent kept words no lexicon scores (ties at the cut kept)."""
-    from lexiscope.operators.words import corpus_word_frequencies as freqs
-    from lexiscope.operators.words import top_unmatched
-
     i = Inputs(spark, tables_dir)
-    return top_unmatched(freqs(i.words), lexicon_words(i.lexicons), k)
+    freqs = word_ops.corpus_word_frequencies(i.words)
+    return word_ops.top_unmatched(freqs, lexicon_words(i.lexicons), k)
 
 
 UNMATCHED_TOP_WORDS_SQL = with_corpus(
@@ -197,14 +194,10 @@ def approx_top_words(
     spark: SparkSession, tables_dir: str, phi: float = 0.001, eps: float = 0.0001
 ) -> DataFrame:
     """Heavy-hitter words with bounded count error, from mergeable per-task summaries."""
-    from lexiscope.operators.words import heavy_hitters
-
-    return heavy_hitters(Inputs(spark, tables_dir).words, phi, eps)
+    return word_ops.heavy_hitters(Inputs(spark, tables_dir).words, phi, eps)
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct kept words per document (HyperLogLog++)."""
-    from lexiscope.operators.words import vocabulary_size
-
-    return vocabulary_size(Inputs(spark, tables_dir).words, rsd)
+    return word_ops.vocabulary_size(Inputs(spark, tables_dir).words, rsd)
 
