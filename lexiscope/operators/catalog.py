@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from lexiscope.plans.sequence import exclusive_running_sum, ranged
 
-CATALOG_COLUMNS = ["doc_id", "file", "author", "title", "year", "gender", "gender_label", "label"]
-
 LABEL_DASH = " — "  # em dash between author and title
 
 
@@ -64,7 +62,7 @@ def parse_doc_key(key: str | None):
     """Column holding the id a form sends as text: trimmed, decimal, truncated."""
     if key is None:
         return F.lit(None).cast("long")
-    return F.trim(F.lit(key)).try_cast("decimal(38,9)").cast("long")
+    return F.trim(F.lit(key)).try_cast("decimal(38,9)").try_cast("long")
 
 
 def catalog_lookup(catalog: DataFrame, key: str | None) -> DataFrame:
@@ -72,11 +70,6 @@ def catalog_lookup(catalog: DataFrame, key: str | None) -> DataFrame:
     return catalog.where(F.col("doc_id") == parse_doc_key(key))
 
 
-def file_listings(catalog: DataFrame) -> DataFrame:
-    """(file, doc_id) pairs: which documents read each listed file."""
-    return catalog.select("file", "doc_id")
-
-
 def distinct_line_counts(corpus_lines: DataFrame) -> DataFrame:
     """(file, n_lines): distinct line numbers per corpus file."""
     return (

@@ -57,3 +57,28 @@ def test_quantiles_rank_bound(spark, sf001):
         big_r = len(values)
         ranks = [i + 1 for i, v in enumerate(values) if v == r.value]
         assert any(abs(k - r.p * big_r) <= 0.01 * big_r for k in ranks)
+
+
+def test_registered_heavy_hitters_on_corpus(spark, sf001):
+    from lexiscope.jobs.corpus import approx_top_words, corpus_word_frequencies
+
+    phi, eps = 0.001, 0.0001
+    exact = dict((r.word, r.n) for r in corpus_word_frequencies(spark, sf001).collect())
+    total = sum(exact.values())
+    got = dict(approx_top_words(spark, sf001).collect())
+    assert {w for w, n in exact.items() if n >= phi * total} <= set(got)
+    for w, est in got.items():
+        assert exact[w] >= (phi - eps) * total
+        assert exact[w] - eps * total <= est <= exact[w]
+
+
+def test_registered_vocabulary_size_on_corpus(spark, sf001):
+    from lexiscope.jobs.corpus import approx_vocabulary_size, token_positions
+
+    exact = dict(
+        token_positions(spark, sf001).groupBy("doc_id").agg(F.countDistinct("word")).collect()
+    )
+    got = dict(approx_vocabulary_size(spark, sf001).collect())
+    assert set(got) == set(exact)
+    for doc_id, est in got.items():
+        assert abs(est - exact[doc_id]) <= 0.05 * exact[doc_id]

@@ -51,7 +51,18 @@ def test_ids_follow_manifest_order(manifest):
 
 @pytest.mark.parametrize(
     "key, found",
-    [("5", 5), (" 5 ", 5), ("5.9", 5), ("1", 1), ("abc", None), ("", None), (None, None), ("0", None)],
+    [
+        ("5", 5),
+        (" 5 ", 5),
+        ("5.9", 5),
+        ("1", 1),
+        ("abc", None),
+        ("", None),
+        (None, None),
+        ("0", None),
+        ("99999999999999999999", None),
+        ("-1", None),
+    ],
 )
 def test_lookup_by_text_key(manifest, key, found):
     got = [r.doc_id for r in catalog_lookup(catalog_labels(manifest), key).collect()]
