@@ -28,6 +28,7 @@ def brute_force(vectors: dict[int, list[float]], k: int):
 
 
 def test_matches_brute_force_with_copies_and_ties(spark):
+    # Emotion profiles made up for the test.
     rnd = random.Random(9)
     vectors = {}
     doc = 1

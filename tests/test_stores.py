@@ -17,6 +17,7 @@ from tests.helpers import lines_df, manifest_df, rows
 
 
 def test_text_folder_keeps_names_and_bytes(spark, scratch):
+    # File names and texts made up for the test (hidden names, '+', '%20', BOM, CR).
     contents = {
         "_leading.txt": "﻿first line\r\nsecond\n",
         "plus+sign.TXT": "a\n\nb\n",
@@ -31,6 +32,7 @@ def test_text_folder_keeps_names_and_bytes(spark, scratch):
 
 
 def test_manifest_csv_round_trip(spark, scratch):
+    # Manifest rows made up for the test, with commas, quotes, padding and nulls.
     manifest = spark.createDataFrame(
         [
             (1, "a, b.txt", ' Padded "quoted" ', "Title, with comma", 1811, 1),
