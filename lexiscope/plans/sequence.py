@@ -71,7 +71,7 @@ def exclusive_running_sum(
         totals = sorted((r[PIECE], r["_piece_total"]) for r in pieces.collect())
         offsets, running = [], 0
         for piece, total in totals:
-            offsets += [F.lit(piece), F.lit(running)]
+            offsets += [F.lit(piece), F.lit(running).cast("long")]
             running += total
         piece_offset = (
             F.element_at(F.create_map(*offsets), F.col(PIECE)) if offsets else F.lit(0)
