@@ -49,6 +49,7 @@ EMOTION_LABELS = {
     "trust": "доверие",
 }
 
+# Names of the three lexicons: binary, weighted and emotion.
 LEXICON_NAMES = ["bing", "afinn", "nrc"]
 
 
