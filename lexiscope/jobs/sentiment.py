@@ -180,7 +180,7 @@ LEXICON_COMPARISON_SQL = with_corpus(_COMPARISON_SELECT + "SELECT * FROM compari
 def document_sentiment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept tokens, matched rows and net score per document and lexicon."""
     i = Inputs(spark, tables_dir)
-    return ops.document_sentiment_totals(i.token_counts, i.words, i.lexicons)
+    return ops.document_sentiment_totals(i.catalog, i.words, i.lexicons)
 
 
 _TOTALS_SELECT = """
@@ -203,7 +203,7 @@ DOCUMENT_SENTIMENT_TOTALS_SQL = with_corpus(_TOTALS_SELECT + "SELECT * FROM tota
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each document's kept tokens that each lexicon holds."""
     i = Inputs(spark, tables_dir)
-    return ops.lexicon_coverage(i.token_counts, i.words, i.lexicons)
+    return ops.lexicon_coverage(i.catalog, i.words, i.lexicons)
 
 
 LEXICON_COVERAGE_SQL = with_corpus(
@@ -283,7 +283,7 @@ FROM cats
 def author_sentiment_summary(spark: SparkSession, tables_dir: str, lexicon: str = "bing") -> DataFrame:
     """Net sentiment per author across all of their listed books."""
     i = Inputs(spark, tables_dir)
-    totals = ops.document_sentiment_totals(i.token_counts, i.words, i.lexicons).where(
+    totals = ops.document_sentiment_totals(i.catalog, i.words, i.lexicons).where(
         F.col("lexicon") == lexicon
     )
     rows = totals.join(i.catalog.select("doc_id", "author"), "doc_id", "inner")

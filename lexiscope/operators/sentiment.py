@@ -126,56 +126,76 @@ def cloud_weights(
     return kept.withColumn("size", size).drop("_row", "_max")
 
 
-def per_lexicon_rows(
-    token_counts: DataFrame, names: Sequence[str] = LEXICON_NAMES
-) -> DataFrame:
-    """(doc_id, lexicon, n_tokens): each document once per lexicon name."""
-    names_col = F.array(*[F.lit(n) for n in names])
-    return token_counts.select("doc_id", F.explode(names_col).alias("lexicon"), "n_tokens")
-
-
-def document_sentiment_totals(
-    token_counts: DataFrame, words: DataFrame, lexicons: Lexicons
-) -> DataFrame:
-    """Per document and lexicon: kept tokens, matched rows and the net score.
+def _by_lexicon(per_doc: DataFrame, doc_ids: DataFrame, names: Sequence[str], fields: dict) -> DataFrame:
+    """Unpivot per-document columns ``<lexicon>_<field>`` into one row per lexicon.
 
-    Every document appears three times, matched or not.
+    Documents of ``doc_ids`` without tokens get zeros.
     """
-    scored = (
-        polarity_join(words, tagged_lexicons(lexicons))
-        .groupBy("doc_id", "lexicon")
-        .agg(
-            F.count(F.lit(1)).alias("matched"),
-            F.sum("score").cast("long").alias("score_total"),
+    entries = [
+        F.struct(
+            F.lit(n).alias("lexicon"),
+            *[F.coalesce(F.col(f"{n}_{f}"), F.lit(0)).cast("long").alias(alias) for f, alias in fields.items()],
         )
-    )
-    return per_lexicon_rows(token_counts).join(scored, ["doc_id", "lexicon"], "left").select(
+        for n in names
+    ]
+    rows = doc_ids.select("doc_id").join(per_doc, "doc_id", "left")
+    return rows.select(
         "doc_id",
-        "lexicon",
-        "n_tokens",
-        F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
-        F.coalesce("score_total", F.lit(0)).cast("long").alias("score_total"),
-    )
+        F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"),
+        F.explode(F.array(*entries)).alias("_e"),
+    ).select("doc_id", "_e.lexicon", "n_tokens", *[f"_e.{a}" for a in fields.values()])
+
 
+def document_sentiment_totals(doc_ids: DataFrame, words: DataFrame, lexicons: Lexicons) -> DataFrame:
+    """Per document and lexicon: kept tokens, matched rows and the net score.
 
-def lexicon_coverage(token_counts: DataFrame, words: DataFrame, lexicons: Lexicons) -> DataFrame:
+    Every document of ``doc_ids`` appears three times, matched or not.  Each
+    lexicon is first summarised per word (its number of rows and their score
+    sum), so one left join without fan-out and one per-document aggregate
+    give the token count and all three lexicons' totals in a single pass.
+    """
+    per_word = (
+        tagged_lexicons(lexicons)
+        .groupBy("word")
+        .pivot("lexicon", list(LEXICON_NAMES))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("score").alias("score"))
+    )
+    sums = []
+    for n in LEXICON_NAMES:
+        sums.append(F.sum(F.coalesce(F.col(f"{n}_rows"), F.lit(0))).alias(f"{n}_matched"))
+        sums.append(F.sum(F.coalesce(F.col(f"{n}_score"), F.lit(0))).alias(f"{n}_total"))
+    per_doc = (
+        words.join(small_side(per_word), "word", "left")
+        .groupBy("doc_id")
+        .agg(F.count(F.lit(1)).alias("n_tokens"), *sums)
+    )
+    fields = {"matched": "matched", "total": "score_total"}
+    return _by_lexicon(per_doc, doc_ids, LEXICON_NAMES, fields)
+
+
+def lexicon_coverage(doc_ids: DataFrame, words: DataFrame, lexicons: Lexicons) -> DataFrame:
     """Share of each document's kept tokens whose word a lexicon holds.
 
     Lexicons are ``bing``, ``afinn``, ``nrc`` and ``emotions`` (the eight
     emotions); a token counts once however many rows of a lexicon match it.
+    One pass: words are flagged per lexicon, then summed per document.
     """
-    covered = (
-        words.join(small_side(lexicon_words(lexicons)), "word", "inner")
-        .groupBy("doc_id", "lexicon")
-        .agg(F.count(F.lit(1)).alias("covered"))
-    )
     names = [*LEXICON_NAMES, "emotions"]
-    rows = per_lexicon_rows(token_counts, names).join(covered, ["doc_id", "lexicon"], "left")
-    covered_col = F.coalesce("covered", F.lit(0)).cast("long")
-    coverage = F.when(F.col("n_tokens") > 0, covered_col / F.col("n_tokens"))
-    return rows.select(
-        "doc_id", "lexicon", "n_tokens", covered_col.alias("covered"), coverage.alias("coverage")
-    )
+    flags = (
+        lexicon_words(lexicons)
+        .groupBy("word")
+        .pivot("lexicon", names)
+        .agg(F.lit(1).alias("in"))
+    )
+    sums = [F.sum(F.coalesce(F.col(n), F.lit(0))).alias(f"{n}_covered") for n in names]
+    per_doc = (
+        words.join(small_side(flags), "word", "left")
+        .groupBy("doc_id")
+        .agg(F.count(F.lit(1)).alias("n_tokens"), *sums)
+    )
+    rows = _by_lexicon(per_doc, doc_ids, names, {"covered": "covered"})
+    coverage = F.when(F.col("n_tokens") > 0, F.col("covered") / F.col("n_tokens"))
+    return rows.withColumn("coverage", coverage)
 
 
 def arc_extremes(arc: DataFrame) -> DataFrame:

@@ -145,13 +145,13 @@ def test_emotions(corpus):
 
 
 def test_totals_and_coverage(corpus):
-    totals = sen.document_sentiment_totals(corpus["counts"], corpus["words"], corpus["lex"])
+    totals = sen.document_sentiment_totals(corpus["catalog"], corpus["words"], corpus["lex"])
     got = {(r.doc_id, r.lexicon): (r.n_tokens, r.matched, r.score_total) for r in totals.collect()}
     assert got[(1, "bing")] == (13, 8, 0)
     assert got[(1, "afinn")] == (13, 7, 1)
     assert got[(5, "nrc")] == (0, 0, 0)
     assert len(got) == 15
-    cov = sen.lexicon_coverage(corpus["counts"], corpus["words"], corpus["lex"])
+    cov = sen.lexicon_coverage(corpus["catalog"], corpus["words"], corpus["lex"])
     got = {(r.doc_id, r.lexicon): (r.covered, r.coverage) for r in cov.collect()}
     assert got[(1, "bing")] == (7, 7 / 13)
     assert got[(3, "bing")] == (0, None)
