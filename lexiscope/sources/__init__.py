@@ -1,0 +1 @@
+"""Typed readers and writers: input tables, user files and Parquet stores."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over landing corpus lines and analysis requests."""
