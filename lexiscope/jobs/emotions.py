@@ -186,7 +186,7 @@ SIMILAR_DOCUMENTS_BY_EMOTION_SQL = with_corpus(
 , vec AS (SELECT doc_id, [{_VEC}] AS v FROM profile GROUP BY doc_id),
 pairs AS (
   SELECT a.doc_id, b.doc_id AS other_doc_id,
-         ({_DOT_AB}) / (sqrt({_DOT_AA}) * sqrt({_DOT_BB})) AS similarity
+         round(({_DOT_AB}) / (sqrt({_DOT_AA}) * sqrt({_DOT_BB})), 12) AS similarity
   FROM vec a JOIN vec b ON a.doc_id <> b.doc_id
 ),
 ranked AS (

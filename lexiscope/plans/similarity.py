@@ -51,9 +51,16 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
 
+# Decimal places kept of each similarity, so that mathematically equal
+# values (identical or proportional profiles) tie exactly despite rounding
+# noise, and identical profiles get exactly 1.
+SIMILARITY_DECIMALS = 12
+
+
 def cosine(a: Column, b: Column) -> Column:
-    """Cosine of two count vectors (arrays of doubles)."""
-    return _dot(a, b) / (F.sqrt(_dot(a, a)) * F.sqrt(_dot(b, b)))
+    """Cosine of two count vectors (arrays of doubles), rounded to 12 decimals."""
+    raw = _dot(a, b) / (F.sqrt(_dot(a, a)) * F.sqrt(_dot(b, b)))
+    return F.round(raw, SIMILARITY_DECIMALS)
 
 
 def profile_vectors(profile: DataFrame) -> DataFrame:

@@ -87,8 +87,8 @@ def test_token_counts_cover_every_listed_document(corpus):
 def test_arcs(corpus, name, expected):
     arc = sen.sentiment_arc(corpus["tokens"], scored_lexicon(corpus["lex"], name), 4)
     assert rows(arc, "doc_id", "chunk", "score_sum") == expected
-    tones = {(r.doc_id, r.chunk): r.tone for r in arc.collect()}
-    assert tones[(1, 2)] == "positive" if name == "bing" else True
+    for r in arc.collect():
+        assert r.tone == ("positive" if r.score_sum >= 0 else "negative")
 
 
 def test_comparison_slices_equal_arcs(corpus):

@@ -21,7 +21,7 @@ def brute_force(vectors: dict[int, list[float]], k: int):
             for x, y in zip(va, vb):
                 dot += x * y
             nb = math.sqrt(sum(y * y for y in vb))
-            scored.append((-(dot / (na * nb)), b))
+            scored.append((-round(dot / (na * nb), 12), b))
         scored.sort()
         out += [(a, b, round(-s, 9), r + 1) for r, (s, b) in enumerate(scored[:k])]
     return sorted(out)
@@ -62,3 +62,13 @@ def test_fewer_documents_than_k(spark):
     got = sorted((r.doc_id, r.other_doc_id, r.rank) for r in similar_documents(profile, k=5).collect())
     assert [g for g in got if g[0] == 1] == [(1, 2, 1), (1, 3, 2)]
     assert len(got) == 6
+
+
+def test_copies_have_similarity_one(spark):
+    # Profiles made up for the test: 2 and 3 are copies, 4 is a multiple of them.
+    profile = spark.createDataFrame(
+        [(2, "joy", 3), (2, "fear", 7), (3, "joy", 3), (3, "fear", 7), (4, "joy", 6), (4, "fear", 14)],
+        "doc_id long, emotion string, n long",
+    )
+    got = {(r.doc_id, r.other_doc_id): r.similarity for r in similar_documents(profile, k=2).collect()}
+    assert got[(2, 3)] == 1.0 and got[(3, 2)] == 1.0 and got[(2, 4)] == 1.0
