@@ -8,7 +8,7 @@ letter) take no position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscope.functions.text import is_kept, kept_tokens, word_tokens
@@ -48,22 +48,55 @@ def line_words(corpus_lines: DataFrame) -> DataFrame:
     )
 
 
-def file_token_positions(corpus_lines: DataFrame, partitions: int | None = None) -> DataFrame:
+# Most lines one task may number with a plain window over its file.  Files
+# below it are numbered after a single hash shuffle by file; a larger file
+# switches the whole corpus to the range-partitioned path.
+MAX_LINES_PER_TASK = 1_000_000
+
+
+def longest_file_lines(corpus_lines: DataFrame) -> int:
+    """Most lines (repeats included) that any one file has; reads only ``file``."""
+    most = corpus_lines.groupBy("file").count().agg(F.max("count")).first()[0]
+    return int(most or 0)
+
+
+def file_token_positions(
+    corpus_lines: DataFrame,
+    partitions: int | None = None,
+    max_lines_per_task: int | None = MAX_LINES_PER_TASK,
+) -> DataFrame:
     """(file, pos, word): each file's kept tokens numbered from 0 across lines.
 
-    Lines are range-partitioned on (file, line_no), so a file holding a large
-    share of the corpus is spread over many tasks; the de-duplication reuses
-    that partitioning and the line offsets come from a two-level running sum.
+    When every file has at most ``max_lines_per_task`` lines, lines are
+    hash-partitioned by file once; the de-duplication and a running sum over
+    ``Window.partitionBy("file")`` both reuse that partitioning.  Otherwise
+    (or with ``max_lines_per_task=None``) lines are range-partitioned on
+    (file, line_no), so a file holding a large share of the corpus is spread
+    over many tasks, and the line offsets come from a two-level running sum.
     """
-    lines = ranged(corpus_lines, ["file", "line_no"], partitions).dropDuplicates(
-        ["file", "line_no"]
+    n = partitions or shuffle_partitions(corpus_lines.sparkSession)
+    small_files = (
+        max_lines_per_task is not None
+        and longest_file_lines(corpus_lines) <= max_lines_per_task
     )
+    if small_files:
+        lines = corpus_lines.repartition(n, "file").dropDuplicates(["file", "line_no"])
+    else:
+        lines = ranged(corpus_lines, ["file", "line_no"], n).dropDuplicates(["file", "line_no"])
     words = lines.select("file", "line_no", kept_tokens(F.col("text")).alias("words")).where(
         F.size("words") > 0
     )
-    with_offset = exclusive_running_sum(
-        words, ["file"], ["line_no"], F.size("words"), "offset"
-    )
+    if small_files:
+        before = Window.partitionBy("file").orderBy("line_no").rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        with_offset = words.withColumn(
+            "offset", F.coalesce(F.sum(F.size("words")).over(before), F.lit(0)).cast("long")
+        )
+    else:
+        with_offset = exclusive_running_sum(
+            words, ["file"], ["line_no"], F.size("words"), "offset"
+        )
     return with_offset.select(
         "file", "offset", F.posexplode("words").alias("i", "word")
     ).select("file", (F.col("offset") + F.col("i")).alias("pos"), "word")
@@ -76,10 +109,14 @@ def attach_documents(per_file: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def token_positions(
-    catalog: DataFrame, corpus_lines: DataFrame, partitions: int | None = None
+    catalog: DataFrame,
+    corpus_lines: DataFrame,
+    partitions: int | None = None,
+    max_lines_per_task: int | None = MAX_LINES_PER_TASK,
 ) -> DataFrame:
     """(doc_id, pos, word) for every listed document with kept tokens."""
-    tokens = attach_documents(file_token_positions(corpus_lines, partitions), catalog)
+    per_file = file_token_positions(corpus_lines, partitions, max_lines_per_task)
+    tokens = attach_documents(per_file, catalog)
     return tokens.select("doc_id", "pos", "word")
 
 

@@ -29,12 +29,19 @@ def test_positions_are_gapless(inputs):
     assert counts == dict(rows(per_doc, "doc_id", "n"))
 
 
-def test_input_order_changes_nothing(spark, inputs):
+@pytest.mark.parametrize("max_lines", [None, 1_000_000])
+def test_input_order_changes_nothing(spark, inputs, max_lines):
     shuffled = inputs.corpus_lines.repartition(5, F.rand(3)).sortWithinPartitions(F.rand(4))
-    again = token_positions(inputs.catalog, shuffled, partitions=3)
+    again = token_positions(inputs.catalog, shuffled, partitions=3, max_lines_per_task=max_lines)
     assert rows(again, "doc_id", "pos", "word") == rows(inputs.tokens, "doc_id", "pos", "word")
 
 
+def test_range_path_matches_window_path(spark, inputs):
+    ranged = token_positions(inputs.catalog, inputs.corpus_lines, max_lines_per_task=None)
+    small = token_positions(inputs.catalog, inputs.corpus_lines, max_lines_per_task=10**9)
+    assert rows(ranged, "doc_id", "pos", "word") == rows(small, "doc_id", "pos", "word")
+
+
 def test_arc_total_independent_of_chunk_size(inputs):
     lex = inputs.scored("afinn")
     totals = []
