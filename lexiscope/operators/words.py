@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexiscope.session import checkpoint_root
+
 
 def corpus_word_frequencies(words: DataFrame) -> DataFrame:
     """(word, n, n_docs): occurrences and documents of every kept word.
@@ -27,7 +29,11 @@ def top_with_ties(rows: DataFrame, k: int, value: str = "n") -> DataFrame:
 
     The cut value is the k-th largest value, found with a distributed top-k
     (no single-partition window over all rows); every row reaching it is kept.
+    ``rows`` is read twice (for the cut and for the filter), so it is
+    checkpointed first rather than computed twice.
     """
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
     cut = rows.orderBy(F.col(value).desc()).limit(k).agg(F.min(value).alias("_cut")).scalar()
     return rows.where(F.col(value) >= cut)
 
@@ -71,7 +77,10 @@ def heavy_hitters(words: DataFrame, phi: float = 0.001, eps: float = 0.0001) ->
     """
     counters = math.ceil(1.0 / eps)
     summaries = words.select("word").mapInPandas(_misra_gries(counters), "word string, c long")
-    merged = summaries.groupBy("word").agg(F.sum("c").alias("n_est"))
+    # At most (tasks x counters) rows, read for the total and for the filter:
+    # materialise once so the pass over the tokens runs once.
+    checkpoint_root(words.sparkSession)
+    merged = summaries.groupBy("word").agg(F.sum("c").alias("n_est")).checkpoint(eager=True)
     total = merged.where(F.col("word").isNull()).agg(F.sum("n_est")).scalar()
     threshold = F.lit(phi - eps) * total
     return merged.where(F.col("word").isNotNull() & (F.col("n_est") >= threshold)).select(
