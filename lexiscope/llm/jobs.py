@@ -18,6 +18,7 @@ from lexiscope.llm import (
     sharding,
     simhash,
     subwords,
+    text_scores,
 )
 from lexiscope.llm.texts import fold, table
 
@@ -103,3 +104,12 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors for every fiftieth one."""
     vectors = table(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_text_scores(
+    spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Log probability of every document; one fold in ten is held out from learning."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    docs = table(spark, tables_dir, "documents")
+    return text_scores.text_scores(docs, fold(F.col("doc_id"), 10) == 0, subwords.read_text(path))
