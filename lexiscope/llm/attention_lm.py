@@ -113,14 +113,14 @@ class AttentionModel:
         np.add.at(g["embed"], inputs.ravel(), flat(dx))
         return g
 
-    def _cut(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def _cut(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs and targets of a text's windows, and which targets count where."""
         at = windows(len(classes))[:, None] + np.arange(WINDOW)
         counts = at < len(classes)
         counts[1:, :OVERLAP] = False
         before = np.concatenate(([self.start], classes[:-1]))
         at = np.minimum(at, len(classes) - 1)
-        return before[at], classes[at], counts, at
+        return before[at], classes[at], counts
 
     def fit(self, texts: list[np.ndarray], steps: int = STEPS, seed: int = 3) -> None:
         """Adam over random windows of the texts; nothing happens without texts."""
@@ -142,13 +142,11 @@ class AttentionModel:
                 self.weights[k] -= np.float32(rate) * move
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Summed natural log probability of each text's classes, in batches of windows."""
-        totals = np.zeros(len(texts))
-        cut = [self._cut(t)[:3] for t in texts]
-        owner = np.repeat(np.arange(len(texts)), [len(c[0]) for c in cut])
+        """Natural log probability of every class of all texts, one after the other."""
+        cut = [self._cut(t) for t in texts]
         inputs, targets, counts = (np.concatenate([c[k] for c in cut]) for k in range(3))
-        for at in range(0, len(owner), WINDOWS_AT_ONCE):
+        found = np.empty(targets.shape, np.float32)
+        for at in range(0, len(found), WINDOWS_AT_ONCE):
             own = slice(at, at + WINDOWS_AT_ONCE)
-            found = np.where(counts[own], self.log_probabilities(inputs[own], targets[own]), 0)
-            np.add.at(totals, owner[own], found.sum(1, dtype=np.float64))
-        return totals
+            found[own] = self.log_probabilities(inputs[own], targets[own])
+        return found[counts]

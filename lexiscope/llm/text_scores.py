@@ -1,4 +1,7 @@
-"""Log probabilities of whole texts, by word counts and by the attention model.
+"""Log probabilities of whole texts, by word counts alone and by a language model.
+
+The model mixes two predictions of each word: the attention model spells it from
+the subwords before it, and the word counts know whole words.
 
 Word counts cover all training texts.  The most frequent words travel to every
 task as a table of bounded size; the others meet their counts in a join, so the
@@ -21,11 +24,14 @@ from lexiscope.llm.texts import spread, stored, words
 
 SMOOTHING = 0.1
 END_ID = 0
+END = END_ID.to_bytes(4, "little")
 # Words whose counts are sent to every task.
 FREQUENT_WORDS = 100_000
 # Expected number of texts that the attention model is trained on.
 TRAINING_TEXTS = 1500
 TEXTS_AT_ONCE = 32
+# Weight of the word counts in the mixture; the attention model has the rest.
+COUNTS_WEIGHT = 0.5
 
 
 def lowered(text: str | None) -> list[bytes]:
@@ -95,55 +101,72 @@ def text_scores(docs: DataFrame, held_out: Column, tokenizer: str) -> DataFrame:
     }
     subwords = subword_classes(subword_counts(counts, tokenizer, texts))
 
-    def classes(ids_of: WordIds, tokens: list[bytes]) -> tuple[np.ndarray, float]:
-        ids = np.frombuffer(b"".join(ids_of.of_words(tokens)) + bytes(4), "<u4")
-        return subwords.class_of[ids], float(subwords.log_within[ids].sum())
-
     model, ids_of = AttentionModel(subwords.log_class), WordIds(tokenizer)
     share = min(1.0, TRAINING_TEXTS / max(1, texts))
     sample = training.where(spread(F.col("doc_id"), share)).orderBy("doc_id").select("text").collect()
-    model.fit([classes(ids_of, lowered(r.text))[0] for r in sample])
+    model.fit([
+        subwords.class_of[np.frombuffer(b"".join(ids_of.of_words(lowered(r.text))) + END, "<u4")]
+        for r in sample
+    ])
     end = log_share(texts)
 
+    def spelled(ids: list[list[bytes]]) -> np.ndarray:
+        """Log10 probability that the attention model gives each word, ends included."""
+        texts = [np.frombuffer(b"".join(own), "<u4") for own in ids]
+        each = model.score([subwords.class_of[t] for t in texts])
+        each = each + subwords.log_within[np.concatenate(texts)]
+        sums = np.concatenate(([0.0], np.cumsum(each, dtype=np.float64))) / math.log(10)
+        return np.diff(sums[np.cumsum([0, *(len(i) // 4 for own in ids for i in own)])])
+
     def scored(frames):
         ids_of = WordIds(tokenizer)
         for frame in frames:
             for at in range(0, len(frame), TEXTS_AT_ONCE):
                 part = frame[at : at + TEXTS_AT_ONCE]
                 tokens = [lowered(t) for t in part.text]
-                rare = [[w for w in own if w not in frequent] for own in tokens]
-                base = [math.fsum(frequent.get(w, 0.0) for w in own) + end for own in tokens]
-                seen = [classes(ids_of, own) for own in tokens]
-                score = model.score([c for c, _ in seen]) + np.array([within for _, within in seen])
-                yield pd.DataFrame({
-                    "doc_id": part.doc_id, "held_out": part.held_out,
-                    "n_tokens": [len(own) + 1 for own in tokens],
-                    "n_frequent": [len(a) - len(b) + (texts > 0) for a, b in zip(tokens, rare)],
-                    "base": base, "score": score / math.log(10),
-                    "rare": [[w.decode("utf-8", "replace") for w in own] for own in rare],
-                })
+                model_says = spelled([[*ids_of.of_words(own), END] for own in tokens])
+                rows, done = [], 0
+                for own in tokens:
+                    says = model_says[done : done + len(own) + 1]
+                    done += len(own) + 1
+                    known = np.array([*(frequent.get(w, np.nan) for w in own), end])
+                    rare = np.flatnonzero(np.isnan(known))
+                    both = np.log10(COUNTS_WEIGHT * 10**known + (1 - COUNTS_WEIGHT) * 10**says)
+                    rows.append((
+                        len(known), len(known) - len(rare) - (texts == 0),
+                        math.fsum(known[~np.isnan(known)]), np.nansum(both),
+                        [own[k].decode("utf-8", "replace") for k in rare], says[rare],
+                    ))
+                names = ["n_tokens", "n_frequent", "base", "mixed", "rare", "rare_says"]
+                found = pd.DataFrame(rows, columns=names)
+                yield found.assign(doc_id=part.doc_id.array, held_out=part.held_out.array)
 
     scores = stored(
         rows.mapInPandas(
             scored,
             "doc_id long, held_out boolean, n_tokens long, n_frequent long, base double, "
-            "score double, rare array<string>",
+            "mixed double, rare array<string>, rare_says array<float>",
         ).withColumn("row", F.monotonically_increasing_id()),
         "scores",
     )
     n = F.coalesce("n", F.lit(0))
+    known = (n + SMOOTHING) / F.lit(room)
+    mixed = COUNTS_WEIGHT * known + (1 - COUNTS_WEIGHT) * F.pow(F.lit(10.0), "rare_says")
     others = (
-        scores.select("row", F.explode("rare").alias("word"))
+        scores.select("row", F.explode(F.arrays_zip("rare", "rare_says")).alias("r"))
+        .select("row", F.col("r.rare").alias("word"), "r.rare_says")
         .join(counts, "word", "left")
         .groupBy("row")
         .agg(
-            F.sum(F.log10((n + SMOOTHING) / F.lit(room))).alias("rare_base"),
+            F.sum(F.log10(known)).alias("rare_base"),
+            F.sum(F.log10(mixed)).alias("rare_mixed"),
             F.count_if(n > 0).alias("n_rare"),
         )
     )
-    return scores.drop("rare").join(others, "row", "left").select(
+    return scores.drop("rare", "rare_says").join(others, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("mixed") + F.coalesce("rare_mixed", F.lit(0.0))).alias("score"),
     )
