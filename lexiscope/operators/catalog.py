@@ -62,7 +62,9 @@ def parse_doc_key(key: str | None):
     """Column holding the id a form sends as text: trimmed, decimal, truncated."""
     if key is None:
         return F.lit(None).cast("long")
-    return F.trim(F.lit(key)).try_cast("decimal(38,9)").try_cast("long")
+    # Plain decimals lose their fraction as text, since a cast to fewer places would round.
+    whole = F.regexp_replace(F.trim(F.lit(key)), r"\.[0-9]*$", "")
+    return whole.try_cast("decimal(38,9)").try_cast("long")
 
 
 def catalog_lookup(catalog: DataFrame, key: str | None) -> DataFrame:

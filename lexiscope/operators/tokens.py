@@ -8,13 +8,11 @@ letter) take no position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscope.functions.text import is_kept, kept_tokens, word_tokens
 from lexiscope.plans.joins import small_side
-from lexiscope.plans.sequence import exclusive_running_sum, ranged
-from lexiscope.session import shuffle_partitions
 
 
 def distinct_lines(corpus_lines: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -25,8 +23,9 @@ def distinct_lines(corpus_lines: DataFrame, partitions: int | None = None) -> Da
     in every task instead of pre-sorting text where it is read; repeats are
     rare, so a map-side pass would save little.
     """
-    n = partitions or shuffle_partitions(corpus_lines.sparkSession)
-    return corpus_lines.repartition(n, "file", "line_no").dropDuplicates(["file", "line_no"])
+    keys = ["file", "line_no"]
+    spread = corpus_lines.repartition(partitions, *keys) if partitions else corpus_lines.repartition(*keys)
+    return spread.dropDuplicates(keys)
 
 
 def tokenize(corpus_lines: DataFrame) -> DataFrame:
@@ -48,58 +47,42 @@ def line_words(corpus_lines: DataFrame) -> DataFrame:
     )
 
 
-# Most lines one task may number with a plain window over its file.  Files
-# below it are numbered after a single hash shuffle by file; a larger file
-# switches the whole corpus to the range-partitioned path.
-MAX_LINES_PER_TASK = 1_000_000
+# Line numbers per block.  A block is what one task numbers in one go, so a file
+# of any length is spread over many tasks.
+BLOCK_LINES = 4096
 
 
-def longest_file_lines(corpus_lines: DataFrame) -> int:
-    """Most lines (repeats included) that any one file has; reads only ``file``."""
-    most = corpus_lines.groupBy("file").count().agg(F.max("count")).first()[0]
-    return int(most or 0)
-
-
-def file_token_positions(
-    corpus_lines: DataFrame,
-    partitions: int | None = None,
-    max_lines_per_task: int | None = MAX_LINES_PER_TASK,
-) -> DataFrame:
+def file_token_positions(corpus_lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """(file, pos, word): each file's kept tokens numbered from 0 across lines.
 
-    When every file has at most ``max_lines_per_task`` lines, lines are
-    hash-partitioned by file once; the de-duplication and a running sum over
-    ``Window.partitionBy("file")`` both reuse that partitioning.  Otherwise
-    (or with ``max_lines_per_task=None``) lines are range-partitioned on
-    (file, line_no), so a file holding a large share of the corpus is spread
-    over many tasks, and the line offsets come from a two-level running sum.
+    Lines are shuffled once, by file and block of line numbers; repeated lines
+    meet there.  A token's position is the tokens of its file's earlier blocks,
+    from a small table of block totals, plus those before it in the block.
     """
-    n = partitions or shuffle_partitions(corpus_lines.sparkSession)
-    small_files = (
-        max_lines_per_task is not None
-        and longest_file_lines(corpus_lines) <= max_lines_per_task
+    key = ["file", "_block"]
+    blocked = corpus_lines.withColumn("_block", F.expr(f"line_no div {BLOCK_LINES}"))
+    blocked = blocked.repartition(partitions, *key) if partitions else blocked.repartition(*key)
+    words = (
+        blocked.dropDuplicates(["file", "_block", "line_no"])
+        .select(*key, "line_no", kept_tokens(F.col("text")).alias("words"))
+        .where(F.size("words") > 0)
     )
-    if small_files:
-        lines = corpus_lines.repartition(n, "file").dropDuplicates(["file", "line_no"])
-    else:
-        lines = ranged(corpus_lines, ["file", "line_no"], n).dropDuplicates(["file", "line_no"])
-    words = lines.select("file", "line_no", kept_tokens(F.col("text")).alias("words")).where(
-        F.size("words") > 0
+
+    def before(window: Window, n: Column) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(n).over(earlier), F.lit(0)).cast("long")
+
+    totals = words.groupBy(*key).agg(F.sum(F.size("words")).alias("n"))
+    starts = totals.select(
+        *key, before(Window.partitionBy("file").orderBy("_block"), F.col("n")).alias("start")
+    )
+    in_block = before(Window.partitionBy(*key).orderBy("line_no"), F.size("words"))
+    return (
+        words.withColumn("in_block", in_block)
+        .join(starts, key)
+        .select("file", (F.col("start") + F.col("in_block")).alias("offset"), F.posexplode("words").alias("i", "word"))
+        .select("file", (F.col("offset") + F.col("i")).alias("pos"), "word")
     )
-    if small_files:
-        before = Window.partitionBy("file").orderBy("line_no").rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        with_offset = words.withColumn(
-            "offset", F.coalesce(F.sum(F.size("words")).over(before), F.lit(0)).cast("long")
-        )
-    else:
-        with_offset = exclusive_running_sum(
-            words, ["file"], ["line_no"], F.size("words"), "offset"
-        )
-    return with_offset.select(
-        "file", "offset", F.posexplode("words").alias("i", "word")
-    ).select("file", (F.col("offset") + F.col("i")).alias("pos"), "word")
 
 
 def attach_documents(per_file: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -108,14 +91,18 @@ def attach_documents(per_file: DataFrame, catalog: DataFrame) -> DataFrame:
     return per_file.join(listings, "file", "inner").drop("file")
 
 
+def listed_lines(catalog: DataFrame, corpus_lines: DataFrame) -> DataFrame:
+    """The lines of files that the catalog lists; others go before any text is shuffled."""
+    return corpus_lines.join(small_side(catalog.select("file").distinct()), "file", "left_semi")
+
+
 def token_positions(
     catalog: DataFrame,
     corpus_lines: DataFrame,
     partitions: int | None = None,
-    max_lines_per_task: int | None = MAX_LINES_PER_TASK,
 ) -> DataFrame:
     """(doc_id, pos, word) for every listed document with kept tokens."""
-    per_file = file_token_positions(corpus_lines, partitions, max_lines_per_task)
+    per_file = file_token_positions(listed_lines(catalog, corpus_lines), partitions)
     tokens = attach_documents(per_file, catalog)
     return tokens.select("doc_id", "pos", "word")
 
@@ -126,7 +113,7 @@ def doc_words(catalog: DataFrame, corpus_lines: DataFrame) -> DataFrame:
     For order-free analyses (counts, profiles, frequencies) this skips the
     ordered numbering and its extra shuffle.
     """
-    words = line_words(corpus_lines).select("file", F.explode("words").alias("word"))
+    words = line_words(listed_lines(catalog, corpus_lines)).select("file", F.explode("words").alias("word"))
     return attach_documents(words, catalog).select("doc_id", "word")
 
 

@@ -8,9 +8,10 @@ partition overwrite); every other bucket stays as stored.
 
 A line arriving late shifts the positions of its file's later tokens, which
 is why a whole bucket of files is recomputed rather than appended to.  A
-line already received (same file and line_no) changes nothing, so merging the
-same batch twice is harmless; this is what makes the streaming jobs built on
-it exactly-once after a restart.
+line already received (same file and line_no) is not stored again, but its
+bucket is rebuilt and reported as touched.  Merging a batch a second time
+therefore completes whatever the first attempt left undone, which is what the
+streaming jobs rely on after a restart.
 """
 
 from __future__ import annotations
@@ -72,24 +73,24 @@ class TokenTable:
         return stored.where(F.col("bucket").isin(buckets)).select("file", "pos", "word", "bucket")
 
     def merge(self, new_lines: DataFrame) -> list[int]:
-        """Add ``new_lines`` (file, line_no, text); return the buckets rewritten."""
+        """Add ``new_lines`` (file, line_no, text); return the buckets they fall in, all rewritten."""
         checkpoint_root(self.spark)
         incoming = (
             new_lines.select(*CORPUS_LINES_SCHEMA.fieldNames())
             .dropDuplicates(["file", "line_no"])
             .withColumn("bucket", file_bucket(F.col("file"), self.buckets))
         )
-        stored = self.lines()
-        fresh = incoming.join(
-            stored.select("file", "line_no"), ["file", "line_no"], "left_anti"
-        ).checkpoint(eager=True)
-        touched = sorted(r.bucket for r in fresh.select("bucket").distinct().collect())
+        touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
         if not touched:
             return []
-        # Materialise the affected lines before the folders they come from are replaced.
-        affected = (
-            stored.where(F.col("bucket").isin(touched)).unionByName(fresh).checkpoint(eager=True)
+        # Tokens are rebuilt even if every line is stored already: an earlier merge of
+        # the same lines may have ended between the two writes below.
+        stored = self.lines().where(F.col("bucket").isin(touched))
+        fresh = incoming.join(
+            stored.select("file", "line_no"), ["file", "line_no"], "left_anti"
         )
+        # Materialise the affected lines before the folders they come from are replaced.
+        affected = stored.unionByName(fresh.select(stored.columns)).checkpoint(eager=True)
         tokens = file_token_positions(affected.select("file", "line_no", "text")).withColumn(
             "bucket", file_bucket(F.col("file"), self.buckets)
         )

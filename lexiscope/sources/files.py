@@ -9,10 +9,10 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscope.sources.tables import EMOTION_LEXICON_SCHEMA, MANIFEST_SCHEMA, WEIGHTED_LEXICON_SCHEMA
+from lexiscope.sources.tables import EMOTION_LEXICON_SCHEMA, MANIFEST_SCHEMA
 
 
-def _hidden_names(folder: str) -> list[tuple[str, str]]:
+def _skipped_files(folder: str) -> list[tuple[str, str]]:
     """(path, name) of the files in ``folder`` whose names Spark's file listing skips.
 
     Spark treats names starting with ``_`` or ``.`` as hidden; only names are
@@ -25,7 +25,7 @@ def _hidden_names(folder: str) -> list[tuple[str, str]]:
     return [
         (info.path, info.base_name)
         for info in infos
-        if info.type == pafs.FileType.File and info.base_name[:1] in ("_", ".")
+        if info.type == pafs.FileType.File and (info.base_name[:1] in ("_", ".") or info.size == 0)
     ]
 
 
@@ -51,8 +51,8 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark's whole-text reader handles ordinary names.  File names come from
     the scan's metadata, which percent-encodes them; a literal ``+`` is
     protected before decoding so names come back exactly.  Names that Spark
-    skips as hidden (a leading ``_`` or ``.``) are listed separately and read
-    inside tasks, so that every file of the folder counts.  The text is
+    skips as hidden (a leading ``_`` or ``.``) and empty files are listed separately
+    and read inside tasks, so that every file of the folder counts.  The text is
     unchanged: byte-order marks and carriage returns stay.
     """
     raw = spark.read.text(folder, wholetext=True).select(
@@ -60,11 +60,11 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
     name = F.url_decode(F.replace(F.col("_name"), F.lit("+"), F.lit("%2B")))
     visible = raw.select(name.alias("file"), F.col("value").alias("text"))
-    hidden = _hidden_names(folder)
-    if not hidden:
+    skipped = _skipped_files(folder)
+    if not skipped:
         return visible
-    paths = spark.createDataFrame(hidden, "path string, file string")
-    tasks = max(1, min(len(hidden), int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
+    paths = spark.createDataFrame(skipped, "path string, file string")
+    tasks = max(1, min(len(skipped), int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
     texts = paths.repartition(tasks).mapInPandas(_read_whole_files(folder), "file string, text string")
     return visible.unionByName(texts)
 
@@ -104,17 +104,15 @@ def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_weighted_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """A headerless ``word<TAB>value`` lexicon; ``NA`` is null, other text fails."""
-    return spark.read.csv(
-        path,
-        schema=WEIGHTED_LEXICON_SCHEMA,
-        sep="\t",
-        header=False,
-        nullValue="NA",
-        mode="FAILFAST",
-        encoding="UTF-8",
-        ignoreLeadingWhiteSpace=True,
-        ignoreTrailingWhiteSpace=True,
+    """A headerless ``word<TAB>value`` lexicon; spaces around a field are ignored.
+
+    A value of ``NA`` is null, and any other text that is no number fails the
+    read.  Quotes are ordinary characters, and ``NA`` is an ordinary word.
+    """
+    fields = F.split(F.regexp_replace("value", "\r$", ""), "\t", 2)
+    value = F.trim(fields[1])
+    return spark.read.text(path).where("value != ''").select(
+        F.trim(fields[0]).alias("word"), F.when(value != "NA", value).cast("int").alias("value")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lexiscope.jobs.common import Inputs
 from lexiscope.operators import emotions as emo
 from lexiscope.operators import sentiment as sen
-from lexiscope.operators.tokens import token_positions
+from lexiscope.operators.tokens import file_token_positions, token_positions
 from tests.helpers import rows
 
 
@@ -29,17 +29,18 @@ def test_positions_are_gapless(inputs):
     assert counts == dict(rows(per_doc, "doc_id", "n"))
 
 
-@pytest.mark.parametrize("max_lines", [None, 1_000_000])
-def test_input_order_changes_nothing(spark, inputs, max_lines):
+def test_input_order_changes_nothing(spark, inputs):
     shuffled = inputs.corpus_lines.repartition(5, F.rand(3)).sortWithinPartitions(F.rand(4))
-    again = token_positions(inputs.catalog, shuffled, partitions=3, max_lines_per_task=max_lines)
+    again = token_positions(inputs.catalog, shuffled, partitions=3)
     assert rows(again, "doc_id", "pos", "word") == rows(inputs.tokens, "doc_id", "pos", "word")
 
 
-def test_range_path_matches_window_path(spark, inputs):
-    ranged = token_positions(inputs.catalog, inputs.corpus_lines, max_lines_per_task=None)
-    small = token_positions(inputs.catalog, inputs.corpus_lines, max_lines_per_task=10**9)
-    assert rows(ranged, "doc_id", "pos", "word") == rows(small, "doc_id", "pos", "word")
+def test_positions_run_on_over_blocks_of_sparse_lines(spark):
+    lines = [("a.txt", 1 + 1500 * k, f"w{k} 7 x{k}") for k in range(40)] * 2
+    lines += [("b.txt", 9000, "only")]
+    found = file_token_positions(spark.createDataFrame(lines, "file string, line_no long, text string"))
+    expected = [("a.txt", 2 * k + j, f"{c}{k}") for k in range(40) for j, c in enumerate("wx")]
+    assert rows(found, "file", "pos", "word") == sorted([*expected, ("b.txt", 0, "only")])
 
 
 def test_arc_total_independent_of_chunk_size(inputs):

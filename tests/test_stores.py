@@ -123,4 +123,6 @@ def test_token_table_merge_handles_late_and_repeated_lines(spark, scratch):
     table.merge(lines.where("file = 'a.txt'"))
     want = rows(token_positions(catalog, lines), "doc_id", "pos", "word")
     assert rows(table.tokens(catalog), "doc_id", "pos", "word") == want
-    assert table.merge(lines) == []
+    stored = rows(table.file_tokens(), "file", "pos", "word")
+    assert table.merge(lines)  # the same lines again: rebuilt, with the same result
+    assert rows(table.file_tokens(), "file", "pos", "word") == stored
