@@ -2,11 +2,16 @@
 
 The tokenizer splits texts at white space before anything else, so the ids of a
 text are those of its words in turn.  Words repeat a lot; their ids are kept.
+Words of printable ASCII and accented Latin-1 letters need no normalising beyond
+lower case, so their parts go straight to the merges; all others take the
+tokenizer's full path.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import struct
 
 from lexiscope.llm.texts import words
 
@@ -14,6 +19,25 @@ from lexiscope.llm.texts import words
 KEPT_WORDS = 400_000
 KEPT_LENGTH = 64
 
+# Words that only lower case can change, and how the tokenizer splits them before merging.
+PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+
+
+def byte_sign(byte: int) -> str:
+    """The character by which byte-level vocabularies write a byte from 127 up.
+
+    Printable ones stand for themselves; 127 to 160 and 173 have signs of their own.
+    """
+    if 127 <= byte <= 160:
+        return chr(byte + 162)
+    return chr(323) if byte == 173 else chr(byte)
+
+
+LETTER_SIGNS = {
+    c: "".join(map(byte_sign, chr(c).encode())) for c in range(ord("ß"), ord("ÿ") + 1)
+}
+
 _kept: dict[tuple[int, int], dict[bytes, bytes]] = {}
 
 
@@ -22,6 +46,10 @@ def read_text(path: str) -> str:
         return file.read()
 
 
+def packed_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds:
     """Ids of texts as little-endian unsigned 32-bit numbers."""
 
@@ -32,17 +60,27 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
         self.kept = _kept.setdefault((hash(definition), len(definition)), {})
 
     def of_words(self, tokens: list[bytes]) -> list[bytes]:
         missing = list(set(tokens).difference(self.kept))
         if not missing:
             return list(map(self.kept.__getitem__, tokens))
-        texts = [w.decode("utf-8", "replace") for w in missing]
+        new, others, merge = {}, [], self.merges.tokenize
+        for w in missing:
+            text = w.decode("utf-8", "replace")
+            if not PLAIN.fullmatch(text):
+                others.append(w)
+                continue
+            text = text.lower()
+            parts = [text] if text.isalpha() else PARTS.findall(text)
+            if not text.isascii():
+                parts = [part.translate(LETTER_SIGNS) for part in parts]
+            new[w] = packed_ids([t.id for part in parts for t in merge(part)])
+        texts = [w.decode("utf-8", "replace") for w in others]
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        new = {
-            w: b"".join(i.to_bytes(4, "little") for i in e.ids) for w, e in zip(missing, found)
-        }
+        new.update((w, packed_ids(e.ids)) for w, e in zip(others, found))
         known = self.kept
         ids = [new[w] if w in new else known[w] for w in tokens]
         if len(known) > KEPT_WORDS:
