@@ -8,6 +8,7 @@ Pieces repeat a lot, so their ids are kept.  Decoding joins the bytes of the ids
 
 from __future__ import annotations
 
+import math
 from base64 import b64decode
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
@@ -26,6 +27,8 @@ SPLIT = regex.compile(
 # Most pieces whose ids one Python worker keeps, and the longest piece kept, in characters.
 KEPT_PIECES = 400_000
 KEPT_LENGTH = 64
+# Longest piece, in bytes, whose merges are found by scanning.
+SCANNED_LENGTH = 100
 
 Ranks = dict[bytes, int]
 
@@ -39,6 +42,27 @@ def merged(piece: bytes, ranks: Ranks) -> list[bytes]:
     """The byte strings left when no two neighbours can be joined; of equal ranks the left goes first."""
     if piece in ranks:
         return [piece]
+    return (_merged_by_scan if len(piece) <= SCANNED_LENGTH else _merged_by_queue)(piece, ranks)
+
+
+def _merged_by_scan(piece: bytes, ranks: Ranks) -> list[bytes]:
+    """Looks through all neighbours for each merge: quickest for the length of a word."""
+    rank, none = ranks.get, math.inf
+    parts = [piece[k : k + 1] for k in range(len(piece))]
+    joins = [rank(piece[k : k + 2], none) for k in range(len(piece) - 1)]
+    while joins and (least := min(joins)) < none:
+        k = joins.index(least)
+        parts[k] += parts.pop(k + 1)
+        del joins[k]
+        if k < len(joins):
+            joins[k] = rank(parts[k] + parts[k + 1], none)
+        if k:
+            joins[k - 1] = rank(parts[k - 1] + parts[k], none)
+    return parts
+
+
+def _merged_by_queue(piece: bytes, ranks: Ranks) -> list[bytes]:
+    """Keeps the possible merges in a heap, so that time stays near linear for any length."""
     parts: list[bytes | None] = [piece[k : k + 1] for k in range(len(piece))]
     after = list(range(1, len(parts) + 1))
     before = list(range(-1, len(parts) - 1))
