@@ -280,13 +280,24 @@ def test_packing_places_every_token_once(odd, none, word_tokenizer):
     assert packing.packed(none, word_tokenizer).count() == 0
 
 
+def test_subword_ids_equal_the_tokenizer_on_whole_texts(word_tokenizer):
+    tokenizer = Tokenizer.from_str(word_tokenizer)
+    tokenizer.encode_special_tokens = True
+    ids_of, draw = subwords.WordIds(word_tokenizer), random.Random(8)
+    signs = [*map(chr, range(256)), *"''sStTlLdDmM", "'RE", "\u0130", "\u017f", "\u212a", "e\u0301", "漢"]
+    drawn = ["".join(draw.choices(signs, k=40)) for _ in range(3000)]
+    for text in [*ODD_TEXTS, "<|endoftext|> Straße, ÉTÉ's", *drawn]:
+        expected = tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(ids_of(text), "<u4").tolist() == expected
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ranks = byte_bpe.parse_ranks(subwords.read_text(path))
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     other = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     bpe = byte_bpe.ByteBpe(ranks)
-    for text in [*ODD_TEXTS, "it's  12.5%  x \x1c\x1f y <|endoftext|> \U0001f600", "aaaa" * 50]:
+    for text in [*ODD_TEXTS, "it's  12.5%  x \x1c\x1f y <|endoftext|> \U0001f600", "aaaa" * 50, "ab" * 50 + " abc"]:
         ids = bpe.encode(text)
         assert ids == other.encode_ordinary(text or "")
         assert bpe.decode(ids) == (text or "").encode()
