@@ -15,10 +15,20 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from lexiscope.jobs import corpus, emotions, lexicons, models, reports, sentiment, stores, streaming
+from lexiscope.jobs import (
+    context,
+    corpus,
+    emotions,
+    lexicons,
+    models,
+    reports,
+    sentiment,
+    stores,
+    streaming,
+)
 from lexiscope.session import build_session
 
-MODULES = [corpus, sentiment, emotions, lexicons, reports, stores, streaming, models]
+MODULES = [corpus, sentiment, context, emotions, lexicons, reports, stores, streaming, models]
 
 
 def available_jobs() -> dict:

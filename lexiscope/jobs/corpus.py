@@ -172,6 +172,26 @@ CORPUS_WORD_FREQUENCIES_SQL = with_corpus(
 )
 
 
+def characteristic_words(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """The words that set each document apart from the rest of the corpus (tf-idf, ties kept)."""
+    return word_ops.characteristic_words(Inputs(spark, tables_dir).words, k)
+
+
+CHARACTERISTIC_WORDS_SQL = with_corpus(
+    """
+, per_doc AS (SELECT doc_id, word, count(*) AS n FROM tokens GROUP BY 1, 2),
+weighed AS (
+  SELECT *, count(*) OVER (PARTITION BY word) AS n_docs, sum(n) OVER (PARTITION BY doc_id) AS total,
+         (SELECT count(DISTINCT doc_id) FROM tokens) AS documents
+  FROM per_doc
+),
+scored AS (SELECT doc_id, word, n, n_docs, n / total * ln(documents / n_docs) AS tf_idf FROM weighed)
+SELECT doc_id, word, n, n_docs, tf_idf FROM scored
+QUALIFY rank() OVER (PARTITION BY doc_id ORDER BY round(tf_idf, 13) DESC) <= 15
+"""
+)
+
+
 def unmatched_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The most frequent kept words no lexicon scores (ties at the cut kept)."""
     i = Inputs(spark, tables_dir)

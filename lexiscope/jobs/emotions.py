@@ -8,12 +8,17 @@ default parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lexiscope.functions.text import EMOTIONS
 from lexiscope.jobs.common import Inputs
-from lexiscope.jobs.corpus_sql import with_corpus
+from lexiscope.jobs.corpus_sql import DUCKDB_WORD_PATTERN, with_corpus
 from lexiscope.operators import emotions as ops
 from lexiscope.operators.lexicons import emotion_lexicon_clean as clean_lexicon
+from lexiscope.operators.tokens import doc_words, line_words
 from lexiscope.plans.similarity import similar_documents
+from lexiscope.session import checkpoint_root
+from lexiscope.sources.stores import write_quarantine
 
 
 def emotion_lexicon_clean(
@@ -195,3 +200,59 @@ ranked AS (
 SELECT doc_id, other_doc_id, similarity, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 5
 """
 )
+
+
+def translation_emotions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emotion shares of every translated edition, by its own language's lexicon, beside its original's.
+
+    Editions in a language without a lexicon or of an unlisted book are left
+    out and written to quarantine with the reason.
+    """
+    i = Inputs(spark, tables_dir)
+    checkpoint_root(spark)
+    emotions = (
+        i.lexicons.emotion.where((F.col("value") > 0) & F.col("sentiment").isin(EMOTIONS))
+        .select("lang", "word", F.col("sentiment").alias("emotion"))
+        .distinct()
+    )
+    editions = ops.place_editions(i.tables.editions, i.catalog, emotions).checkpoint()
+    write_quarantine(spark, editions.where(F.col("reason").isNotNull()), "edition-quarantine")
+    placed = editions.where(F.col("reason").isNull())
+    originals = i.catalog.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
+    words = line_words(i.tables.edition_lines, text_key="edition_id")
+    return ops.translation_emotions(
+        placed,
+        words.select("edition_id", F.explode("words").alias("word")),
+        emotions,
+        ops.emotion_profile(doc_words(originals, i.corpus_lines), i.emotions),
+    )
+
+
+TRANSLATION_EMOTIONS_SQL = with_corpus(
+    """
+, lex AS (
+  SELECT DISTINCT lang, word, sentiment AS emotion FROM emotion_lexicon
+  WHERE value > 0 AND sentiment NOT IN ('positive', 'negative')
+), placed AS (
+  SELECT e.edition_id, e.lang, min(c.doc_id) AS doc_id FROM editions e JOIN catalog c USING (file)
+  WHERE e.lang IN (SELECT lang FROM lex) GROUP BY 1, 2
+), edition_tokens AS (
+  SELECT edition_id, unnest(regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '""" + DUCKDB_WORD_PATTERN + """')) AS word
+  FROM (SELECT DISTINCT edition_id, line_no, text FROM edition_lines)
+), counted AS (
+  SELECT p.edition_id, l.emotion, count(*) AS n
+  FROM placed p JOIN edition_tokens t USING (edition_id) JOIN lex l ON l.lang = p.lang AND l.word = t.word
+  WHERE regexp_matches(t.word, '[a-z]') GROUP BY 1, 2
+), originals AS (
+  SELECT t.doc_id, e.emotion, count(*) AS n FROM tokens t JOIN emotions e USING (word) GROUP BY 1, 2
+), original_totals AS (SELECT doc_id, sum(n) AS total FROM originals GROUP BY 1),
+filled AS (
+  SELECT p.edition_id, p.lang, p.doc_id, e.emotion, coalesce(c.n, 0) AS n, coalesce(o.n, 0) / ot.total AS original_share
+  FROM placed p CROSS JOIN (SELECT DISTINCT emotion FROM emotions) e
+  LEFT JOIN counted c ON c.edition_id = p.edition_id AND c.emotion = e.emotion
+  LEFT JOIN originals o ON o.doc_id = p.doc_id AND o.emotion = e.emotion
+  LEFT JOIN original_totals ot ON ot.doc_id = p.doc_id
+)
+SELECT *, n / nullif(sum(n) OVER (PARTITION BY edition_id), 0) AS share FROM filled
+"""
+)

@@ -57,10 +57,12 @@ def unmatchable_lexicon_entries(spark: SparkSession, tables_dir: str) -> DataFra
     return ops.unmatchable_lexicon_entries(Inputs(spark, tables_dir).lexicons)
 
 
-def lexicon_preparation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lexicon_preparation(
+    spark: SparkSession, tables_dir: str, path: str | None = None
+) -> DataFrame:
     """Normalise the three lexicons, store them as one bundle and read it back."""
     bundle = ops.lexicon_bundle(Inputs(spark, tables_dir).lexicons)
-    path = work_path(spark, "lexicon-bundle")
+    path = path or work_path(spark, "lexicon-bundle")
     write_lexicon_bundle(bundle, path)
     return read_lexicon_bundle(spark, path)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiscope.functions.text import emotion_label
+from lexiscope.functions.text import EMOTIONS, emotion_label
 from lexiscope.plans.joins import small_side
 
 
@@ -102,3 +102,54 @@ def emotion_profile_by_decade(profile: DataFrame, catalog: DataFrame) -> DataFra
     decade = (F.expr("year div 10") * 10).cast("int")
     out = _grouped_profile(profile, catalog, decade)
     return out.select(F.col("_g").alias("decade"), "emotion", "n", "n_docs", "share")
+
+
+def place_editions(editions: DataFrame, catalog: DataFrame, emotions: DataFrame) -> DataFrame:
+    """(edition_id, lang, doc_id, reason): the original of each edition, or why it has none.
+
+    ``emotions`` is (lang, word, emotion).  The original is the first document
+    of the edition's file.  ``reason`` is ``no_lexicon``, ``no_original`` or null.
+    """
+    originals = catalog.groupBy("file").agg(F.min("doc_id").alias("doc_id"))
+    languages = emotions.select("lang").distinct().withColumn("_known", F.lit(True))
+    reason = F.when(F.col("_known").isNull(), "no_lexicon").when(F.col("doc_id").isNull(), "no_original")
+    return (
+        editions.join(originals, "file", "left")
+        .join(small_side(languages), "lang", "left")
+        .select("edition_id", "file", "lang", "doc_id", reason.alias("reason"))
+    )
+
+
+def translation_emotions(
+    placed: DataFrame, edition_words: DataFrame, emotions: DataFrame, original_profile: DataFrame
+) -> DataFrame:
+    """Emotion shares of each placed edition beside those of its original.
+
+    ``edition_words`` is (edition_id, word), ``emotions`` (lang, word, emotion).
+    Every edition has one row per emotion; a share is null where a text has no
+    emotion at all.
+    """
+    kept = placed.select("edition_id", "lang", "doc_id")
+    found = (
+        edition_words.join(small_side(kept.select("edition_id", "lang")), "edition_id")
+        .join(small_side(emotions), ["lang", "word"])
+        .groupBy("edition_id", "emotion")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    originals = emotion_shares(original_profile).select(
+        "doc_id", "emotion", F.col("share").alias("original_share")
+    )
+    has_emotion = original_profile.select("doc_id").distinct().withColumn("_felt", F.lit(True))
+    rows = (
+        kept.withColumn("emotion", F.explode(F.array(*map(F.lit, EMOTIONS))))
+        .join(found, ["edition_id", "emotion"], "left")
+        .join(originals, ["doc_id", "emotion"], "left")
+        .join(has_emotion, "doc_id", "left")
+        .withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+    )
+    total = F.sum("n").over(Window.partitionBy("edition_id"))
+    return rows.withColumn("total", total).select(
+        "edition_id", "lang", "doc_id", "emotion", "n",
+        F.when(F.col("total") > 0, F.col("n") / F.col("total")).alias("share"),
+        F.when(F.col("_felt"), F.coalesce("original_share", F.lit(0.0))).alias("original_share"),
+    )

@@ -74,6 +74,20 @@ def scored_lexicon(lexicons: Lexicons, name: str) -> DataFrame:
     raise ValueError(f"unknown lexicon {name!r}; expected one of {LEXICON_NAMES}")
 
 
+def repaired_binary_lexicon(binary: DataFrame) -> DataFrame:
+    """(word, sentiment): one row per word that is either positive or negative, not both.
+
+    Repeated rows count once; other labels and null ones are ignored.
+    """
+    return (
+        binary.where(F.col("sentiment").isin(POLARITIES))
+        .groupBy("word")
+        .agg(F.min("sentiment").alias("sentiment"), F.max("sentiment").alias("_other"))
+        .where(F.col("sentiment") == F.col("_other"))
+        .drop("_other")
+    )
+
+
 def tagged_lexicons(lexicons: Lexicons, names: Iterable[str] = LEXICON_NAMES) -> DataFrame:
     """(lexicon, word, score): several scored lexicons stacked, so one join serves all."""
     parts = [

@@ -54,6 +54,35 @@ def sentiment_arc(tokens: DataFrame, lexicon: DataFrame, chunk_size: int = 2000)
     )
 
 
+def arc_changes(
+    tokens: DataFrame, old: DataFrame, new: DataFrame, chunk_size: int = 2000
+) -> DataFrame:
+    """Chunks whose net score differs between two scored lexicons, with both scores and tones.
+
+    A score is null where the arc under that lexicon has no such chunk.  Both
+    lexicons are summed per word first, so one pass over the tokens serves both.
+    """
+    per_word = (
+        old.select("word", F.col("score").alias("old"), F.lit(None).cast("int").alias("new"))
+        .unionByName(new.select("word", F.lit(None).cast("int").alias("old"), F.col("score").alias("new")))
+        .groupBy("word")
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    )
+    sums = (
+        chunk_tokens(tokens, chunk_size)
+        .join(small_side(per_word), "word", "inner")
+        .groupBy("doc_id", "chunk")
+        .agg(F.sum("old").alias("old_sum"), F.sum("new").alias("new_sum"))
+    )
+    tones = [
+        F.when(F.col(f"{side}_sum").isNotNull(), tone(F.col(f"{side}_sum"))).alias(f"{side}_tone")
+        for side in ("old", "new")
+    ]
+    return sums.where(~F.col("old_sum").eqNullSafe(F.col("new_sum"))).select(
+        "doc_id", "chunk", "old_sum", "new_sum", *tones
+    )
+
+
 def lexicon_comparison(tokens: DataFrame, lexicons: Lexicons, chunk_size: int = 2000) -> DataFrame:
     """(doc_id, lexicon, chunk, score_sum, tone) for all three lexicons, one join."""
     return sentiment_arcs(

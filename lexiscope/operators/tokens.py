@@ -15,15 +15,17 @@ from lexiscope.functions.text import is_kept, kept_tokens, word_tokens
 from lexiscope.plans.joins import small_side
 
 
-def distinct_lines(corpus_lines: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per (file, line_no); repeated rows are exact copies.
+def distinct_lines(
+    corpus_lines: DataFrame, partitions: int | None = None, text_key: str = "file"
+) -> DataFrame:
+    """One row per (``text_key``, line_no); repeated rows are exact copies.
 
     Lines are hash-partitioned on the key first, so the whole de-duplication
     (a sort-based aggregate, since the text is kept) runs after the shuffle
     in every task instead of pre-sorting text where it is read; repeats are
     rare, so a map-side pass would save little.
     """
-    keys = ["file", "line_no"]
+    keys = [text_key, "line_no"]
     spread = corpus_lines.repartition(partitions, *keys) if partitions else corpus_lines.repartition(*keys)
     return spread.dropDuplicates(keys)
 
@@ -40,10 +42,10 @@ def token_filter(tokens: DataFrame) -> DataFrame:
     return tokens.where(is_kept(F.col("word")))
 
 
-def line_words(corpus_lines: DataFrame) -> DataFrame:
-    """(file, line_no, words): the kept tokens of each distinct line, in order."""
-    return distinct_lines(corpus_lines).select(
-        "file", "line_no", kept_tokens(F.col("text")).alias("words")
+def line_words(corpus_lines: DataFrame, text_key: str = "file") -> DataFrame:
+    """(``text_key``, line_no, words): the kept tokens of each distinct line, in order."""
+    return distinct_lines(corpus_lines, text_key=text_key).select(
+        text_key, "line_no", kept_tokens(F.col("text")).alias("words")
     )
 
 
@@ -52,11 +54,11 @@ def line_words(corpus_lines: DataFrame) -> DataFrame:
 BLOCK_LINES = 4096
 
 
-def file_token_positions(corpus_lines: DataFrame, partitions: int | None = None) -> DataFrame:
-    """(file, pos, word): each file's kept tokens numbered from 0 across lines.
+def numbered_lines(corpus_lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """(file, line_no, offset, words): lines with kept tokens and the position of their first.
 
     Lines are shuffled once, by file and block of line numbers; repeated lines
-    meet there.  A token's position is the tokens of its file's earlier blocks,
+    meet there.  A line's offset is the tokens of its file's earlier blocks,
     from a small table of block totals, plus those before it in the block.
     """
     key = ["file", "_block"]
@@ -80,11 +82,22 @@ def file_token_positions(corpus_lines: DataFrame, partitions: int | None = None)
     return (
         words.withColumn("in_block", in_block)
         .join(starts, key)
-        .select("file", (F.col("start") + F.col("in_block")).alias("offset"), F.posexplode("words").alias("i", "word"))
-        .select("file", (F.col("offset") + F.col("i")).alias("pos"), "word")
+        .select("file", "line_no", (F.col("start") + F.col("in_block")).alias("offset"), "words")
     )
 
 
+def numbered_tokens(lines: DataFrame) -> DataFrame:
+    """(file, pos, word) from the rows of :func:`numbered_lines`."""
+    return lines.select("file", "offset", F.posexplode("words").alias("i", "word")).select(
+        "file", (F.col("offset") + F.col("i")).alias("pos"), "word"
+    )
+
+
+def file_token_positions(corpus_lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """(file, pos, word): each file's kept tokens numbered from 0 across lines."""
+    return numbered_tokens(numbered_lines(corpus_lines, partitions))
+
+
 def attach_documents(per_file: DataFrame, catalog: DataFrame) -> DataFrame:
     """Replace ``file`` by ``doc_id``: one copy per manifest row listing the file."""
     listings = small_side(catalog.select("file", "doc_id"))

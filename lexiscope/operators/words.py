@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscope.session import checkpoint_root
@@ -38,6 +38,34 @@ def top_with_ties(rows: DataFrame, k: int, value: str = "n") -> DataFrame:
     return rows.where(F.col(value) >= cut)
 
 
+# Scores closer than this, relative to their size, are ties.
+TIE = 1e-9
+
+
+def characteristic_words(words: DataFrame, k: int = 15) -> DataFrame:
+    """(doc_id, word, n, n_docs, tf_idf): the ``k`` words that mark each document most, ties kept.
+
+    ``tf_idf`` is the word's share of the document's tokens times the log of
+    how rare it is among documents.  Words are counted per document before any
+    other shuffle, so later steps see distinct words only.
+    """
+    counts = words.groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"))
+    documents = counts.agg(F.count_distinct("doc_id")).scalar()
+    whole = Window.partitionBy("doc_id")
+    ranked = whole.orderBy(F.col("tf_idf").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    share = F.col("n") / F.sum("n").over(whole)
+    scored = counts.join(spread, "word").withColumn("tf_idf", share * F.log(documents / F.col("n_docs")))
+    cut = F.coalesce(F.nth_value("tf_idf", k).over(ranked), F.lit(0.0))
+    return (
+        scored.withColumn("_cut", cut)
+        .where(F.col("tf_idf") >= F.col("_cut") * (1 - TIE))
+        .select("doc_id", "word", "n", "n_docs", "tf_idf")
+    )
+
+
 def top_unmatched(freqs: DataFrame, lexicon_words: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words (ties kept) that no lexicon holds."""
     known = lexicon_words.select("word").distinct()

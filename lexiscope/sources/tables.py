@@ -60,6 +60,24 @@ EMOTION_LEXICON_SCHEMA = T.StructType(
     ]
 )
 
+EDITIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("edition_id", T.LongType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("lang", T.StringType()),
+        T.StructField("translator", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+    ]
+)
+
+EDITION_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("edition_id", T.LongType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "manifest": MANIFEST_SCHEMA,
     "corpus_lines": CORPUS_LINES_SCHEMA,
@@ -67,6 +85,8 @@ SCHEMAS = {
     "binary_lexicon": BINARY_LEXICON_SCHEMA,
     "weighted_lexicon": WEIGHTED_LEXICON_SCHEMA,
     "emotion_lexicon": EMOTION_LEXICON_SCHEMA,
+    "editions": EDITIONS_SCHEMA,
+    "edition_lines": EDITION_LINES_SCHEMA,
 }
 
 
@@ -109,6 +129,14 @@ class Tables:
     def requests(self) -> DataFrame:
         return self.read("analysis_requests")
 
+    @property
+    def editions(self) -> DataFrame:
+        return self.read("editions")
+
+    @property
+    def edition_lines(self) -> DataFrame:
+        return self.read("edition_lines")
+
     @property
     def lexicons(self) -> Lexicons:
         return Lexicons(

@@ -14,6 +14,8 @@ TABLES = [
     "binary_lexicon",
     "weighted_lexicon",
     "emotion_lexicon",
+    "editions",
+    "edition_lines",
 ]
 
 
