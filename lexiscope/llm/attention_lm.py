@@ -2,7 +2,8 @@
 
 Frequent subwords are classes of their own and the others share one, inside
 which a subword's probability follows its count in the corpus.  One layer of
-masked self-attention and a feed-forward step predict the next class.  Long
+masked self-attention and a feed-forward step predict the next class, first its
+group and then the class within the group.  Long
 texts are read in overlapping windows: the overlap only gives context, so that
 every subword is scored exactly once.
 """
@@ -17,8 +18,11 @@ CLASSES = 256
 WIDTH = 32
 WINDOW = 32
 OVERLAP = 8
-WINDOWS_AT_ONCE = 64
-STEPS = 300
+WINDOWS_AT_ONCE = 256
+STEPS = 450
+WINDOWS_PER_STEP = 64
+# Classes per group; neighbours in frequency share a group.
+GROUP = 16
 
 
 class Subwords(NamedTuple):
@@ -43,72 +47,109 @@ def windows(length: int) -> np.ndarray:
     return np.arange(0, max(1, length - OVERLAP), WINDOW - OVERLAP)
 
 
+def flat(rows: np.ndarray) -> np.ndarray:
+    """All rows of a batch below each other."""
+    return rows.reshape(-1, rows.shape[-1])
+
+
+def softmax(logits: np.ndarray, axis: int) -> np.ndarray:
+    """Probabilities along an axis, in place."""
+    logits -= logits.max(axis, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis, keepdims=True)
+    return logits
+
+
+def log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log probability of one chosen row in each column of logits."""
+    logits -= logits.max(0)
+    own = logits[chosen, np.arange(logits.shape[1])]
+    return own - np.log(np.exp(logits, out=logits).sum(0))
+
+
 class AttentionModel:
     """Weights by name; all arrays are in single precision."""
 
     def __init__(self, log_class: np.ndarray, seed: int = 5):
+        # Classes that never occur fill up the last group.
+        log_class = np.pad(log_class, (0, -len(log_class) % GROUP), constant_values=-30)
         draw, classes = np.random.default_rng(seed), len(log_class)
         shapes = {
             "embed": (classes + 1, WIDTH), "place": (WINDOW, WIDTH), "qkv": (WIDTH, 3 * WIDTH),
             "mix": (WIDTH, WIDTH), "up": (WIDTH, 2 * WIDTH), "down": (2 * WIDTH, WIDTH),
-            "out": (WIDTH, classes),
+            "out": (WIDTH, classes), "group": (WIDTH, classes // GROUP),
         }
         self.weights = {k: draw.normal(0, 0.15, s).astype(np.float32) for k, s in shapes.items()}
         self.weights["bias"] = log_class.astype(np.float32)
+        mass = np.exp(log_class).reshape(-1, GROUP).sum(1)
+        self.weights["group_bias"] = np.log(mass).astype(np.float32)
         self.start = classes  # stands before the first subword
-        future = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
-        self.mask = future
+        self.mask = np.tril(np.full((WINDOW, WINDOW), -1e9, np.float32), -1)  # keys by queries
 
-    def _hidden(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
+    def _attend(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
         x = w["embed"][inputs] + w["place"]
-        q, k, v = np.split(x @ w["qkv"], 3, axis=-1)
-        logits = q @ k.transpose(0, 2, 1)
-        logits *= WIDTH**-0.5
-        logits += self.mask
-        logits -= logits.max(-1, keepdims=True)
-        a = np.exp(logits, out=logits)
-        a /= a.sum(-1, keepdims=True)
-        c = a @ v
-        h = x + c @ w["mix"]
-        r = np.maximum(h @ w["up"], 0)
-        return {"x": x, "q": q, "k": k, "v": v, "a": a, "c": c, "h": h, "r": r, "y": h + r @ w["down"]}
-
-    def _normal(self, y: np.ndarray) -> np.ndarray:
-        """Logits shifted so that each row's largest is 0."""
-        logits = y @ self.weights["out"]
-        logits += self.weights["bias"]
-        logits -= logits.max(-1, keepdims=True)
-        return logits
-
-    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Natural log probability of every target, for windows of inputs."""
-        logits = self._normal(self._hidden(inputs)["y"])
-        own = np.take_along_axis(logits, targets[..., None], -1)[..., 0]
-        return own - np.log(np.exp(logits, out=logits).sum(-1))
+        q, k, v = np.split((flat(x) @ w["qkv"]).reshape(*inputs.shape, -1), 3, axis=-1)
+        # Keys by queries here, so that sums over keys run along whole rows.
+        a = k @ q.transpose(0, 2, 1)
+        a *= np.float32(WIDTH**-0.5)
+        a += self.mask
+        a = softmax(a, 1).transpose(0, 2, 1)
+        return {"x": x, "q": q, "k": k, "v": v, "a": a, "c": a @ v}
+
+    def _feed(self, x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        h = x + c @ self.weights["mix"]
+        r = np.maximum(h @ self.weights["up"], 0)
+        return h, r, h + r @ self.weights["down"]
+
+    def log_probabilities(
+        self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Natural log probability of the targets where ``counts`` is true (or of all), in order.
+
+        A class's probability is that of its group times its own within the
+        group, so only the logits of one group are needed.
+        """
+        counts = np.ones(targets.shape, bool) if counts is None else counts
+        w, s = self.weights, self._attend(inputs)
+        y, t = self._feed(s["x"][counts], s["c"][counts])[2], targets[counts]
+        group = t // GROUP
+        found = log_share(w["group"].T @ y.T + w["group_bias"][:, None], group)
+        order = np.argsort(group, kind="stable")
+        ends = np.cumsum(np.bincount(group, minlength=w["group"].shape[1]))
+        for g, rows in enumerate(np.split(order, ends[:-1])):
+            own = slice(g * GROUP, (g + 1) * GROUP)
+            found[rows] += log_share(w["out"][:, own].T @ y[rows].T + w["bias"][own, None], t[rows] % GROUP)
+        return found
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean loss for each weight."""
-        w, s = self.weights, self._hidden(inputs)
-        flat = lambda t: t.reshape(-1, t.shape[-1])
-        p = np.exp(self._normal(s["y"]))
-        p /= p.sum(-1, keepdims=True)
-        flat(p)[np.arange(targets.size), targets.ravel()] -= 1
-        p /= targets.size
-        g = {"out": flat(s["y"]).T @ flat(p), "bias": flat(p).sum(0)}
-        dy = p @ w["out"].T
-        dr = (dy @ w["down"].T) * (s["r"] > 0)
-        g["down"], g["up"] = flat(s["r"]).T @ flat(dy), flat(s["h"]).T @ flat(dr)
+        w, s = self.weights, self._attend(inputs)
+        h, r, y = self._feed(flat(s["x"]), flat(s["c"]))
+        t, at = targets.ravel(), np.arange(targets.size)
+        groups = softmax(y @ w["group"] + w["group_bias"], -1)
+        groups[at, t // GROUP] -= 1
+        groups /= t.size
+        logits = (y @ w["out"] + w["bias"]).reshape(t.size, -1, GROUP)
+        p = np.zeros_like(logits)
+        p[at, t // GROUP] = softmax(logits[at, t // GROUP], -1)
+        p = p.reshape(t.size, -1)
+        p[at, t] -= 1
+        p /= t.size
+        g = {"out": y.T @ p, "bias": p.sum(0), "group": y.T @ groups, "group_bias": groups.sum(0)}
+        dy = p @ w["out"].T + groups @ w["group"].T
+        dr = (dy @ w["down"].T) * (r > 0)
+        g["down"], g["up"] = r.T @ dy, h.T @ dr
         dh = dy + dr @ w["up"].T
-        dc = dh @ w["mix"].T
-        g["mix"] = flat(s["c"]).T @ flat(dh)
+        g["mix"] = flat(s["c"]).T @ dh
+        dc = (dh @ w["mix"].T).reshape(s["c"].shape)
         da = dc @ s["v"].transpose(0, 2, 1)
         ds = s["a"] * (da - (da * s["a"]).sum(-1, keepdims=True)) * np.float32(WIDTH**-0.5)
         dqkv = np.concatenate(
             (ds @ s["k"], ds.transpose(0, 2, 1) @ s["q"], s["a"].transpose(0, 2, 1) @ dc), -1
         )
         g["qkv"] = flat(s["x"]).T @ flat(dqkv)
-        dx = dh + dqkv @ w["qkv"].T
+        dx = dh.reshape(s["x"].shape) + dqkv @ w["qkv"].T
         g["place"], g["embed"] = dx.sum(0), np.zeros_like(w["embed"])
         np.add.at(g["embed"], inputs.ravel(), flat(dx))
         return g
@@ -132,7 +173,7 @@ class AttentionModel:
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for step in range(1, steps + 1):
-            rows = draw.integers(len(inputs), size=WINDOWS_AT_ONCE)
+            rows = draw.integers(len(inputs), size=WINDOWS_PER_STEP)
             rate = 0.01 * min(1, step / 20, 0.02 + (steps - step) / (0.7 * steps))
             for k, g in self.gradients(inputs[rows], targets[rows]).items():
                 first[k] += 0.1 * (g - first[k])
@@ -145,8 +186,5 @@ class AttentionModel:
         """Natural log probability of every class of all texts, one after the other."""
         cut = [self._cut(t) for t in texts]
         inputs, targets, counts = (np.concatenate([c[k] for c in cut]) for k in range(3))
-        found = np.empty(targets.shape, np.float32)
-        for at in range(0, len(found), WINDOWS_AT_ONCE):
-            own = slice(at, at + WINDOWS_AT_ONCE)
-            found[own] = self.log_probabilities(inputs[own], targets[own])
-        return found[counts]
+        parts = [slice(at, at + WINDOWS_AT_ONCE) for at in range(0, len(inputs), WINDOWS_AT_ONCE)]
+        return np.concatenate([self.log_probabilities(inputs[p], targets[p], counts[p]) for p in parts])
