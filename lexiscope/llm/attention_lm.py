@@ -10,6 +10,7 @@ every subword is scored exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ OVERLAP = 8
 WINDOWS_AT_ONCE = 256
 STEPS = 450
 WINDOWS_PER_STEP = 64
+# Most windows that ``fit`` draws from; further ones replace some of them at random.
+WINDOWS_HELD = 1 << 16
 # Classes per group; neighbours in frequency share a group.
 GROUP = 16
 
@@ -67,6 +70,24 @@ def log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return own - np.log(np.exp(logits, out=logits).sum(0))
 
 
+class Adam:
+    """Running moments of the gradients, and the moves of the weights that follow from them."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.weights, self.steps = weights, 0
+        self.first = {k: np.zeros_like(v) for k, v in weights.items()}
+        self.second = {k: np.zeros_like(v) for k, v in weights.items()}
+
+    def step(self, gradients: dict[str, np.ndarray], rate: float) -> None:
+        self.steps += 1
+        for k, g in gradients.items():
+            self.first[k] += 0.1 * (g - self.first[k])
+            self.second[k] += 0.01 * (g * g - self.second[k])
+            move = self.first[k] / (1 - 0.9**self.steps)
+            move /= np.sqrt(self.second[k] / (1 - 0.99**self.steps)) + 1e-8
+            self.weights[k] -= np.float32(rate) * move
+
+
 class AttentionModel:
     """Weights by name; all arrays are in single precision."""
 
@@ -163,24 +184,70 @@ class AttentionModel:
         at = np.minimum(at, len(classes) - 1)
         return before[at], classes[at], counts
 
-    def fit(self, texts: list[np.ndarray], steps: int = STEPS, seed: int = 3) -> None:
-        """Adam over random windows of the texts; nothing happens without texts."""
-        cut = [self._cut(t) for t in texts if len(t)]
-        if not cut:
-            return
-        inputs, targets = np.concatenate([c[0] for c in cut]), np.concatenate([c[1] for c in cut])
+    def fit(self, texts: Iterable[np.ndarray], steps: int = STEPS, seed: int = 3) -> int:
+        """Adam over random windows of the texts; gives the number of windows drawn from.
+
+        At most ``WINDOWS_HELD`` windows are kept, each of all windows as likely as
+        the others.  Nothing happens without texts.
+        """
         draw = np.random.default_rng(seed)
-        first = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        second = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        inputs = targets = np.zeros((0, WINDOW), np.int64)
+        ranks = np.zeros(0)
+        waiting: list[tuple[np.ndarray, ...]] = []
+
+        def kept() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            own = draw.random(sum(len(c[0]) for c in waiting))
+            all_ranks = np.concatenate((ranks, own))
+            best = np.argsort(all_ranks, kind="stable")[:WINDOWS_HELD]
+            return (
+                np.concatenate((inputs, *(c[0] for c in waiting)))[best],
+                np.concatenate((targets, *(c[1] for c in waiting)))[best],
+                all_ranks[best],
+            )
+
+        for text in texts:
+            if len(text):
+                waiting.append(self._cut(text))
+            if len(waiting) == 256:
+                inputs, targets, ranks = kept()
+                waiting.clear()
+        inputs, targets, ranks = kept()
+        if not len(inputs):
+            return 0
+        adam = Adam(self.weights)
         for step in range(1, steps + 1):
             rows = draw.integers(len(inputs), size=WINDOWS_PER_STEP)
             rate = 0.01 * min(1, step / 20, 0.02 + (steps - step) / (0.7 * steps))
-            for k, g in self.gradients(inputs[rows], targets[rows]).items():
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                move = first[k] / (1 - 0.9**step)
-                move /= np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8
-                self.weights[k] -= np.float32(rate) * move
+            adam.step(self.gradients(inputs[rows], targets[rows]), rate)
+        return len(inputs)
+
+    def read(self, batches: Iterable[list[np.ndarray]], seed: int = 3) -> int:
+        """Adam over every window of all texts once; gives the number of windows.
+
+        Windows are shuffled within each batch of texts.
+        """
+        adam, draw, seen = Adam(self.weights), np.random.default_rng(seed), 0
+        for texts in batches:
+            cut = [self._cut(t) for t in texts if len(t)]
+            if not cut:
+                continue
+            inputs, targets = (np.concatenate([c[k] for c in cut]) for k in range(2))
+            order = draw.permutation(len(inputs))
+            for rows in np.array_split(order, max(1, round(len(order) / WINDOWS_PER_STEP))):
+                rate = 0.003 * min(1, (adam.steps + 1) / 20) / (1 + adam.steps / 200) ** 0.5
+                adam.step(self.gradients(inputs[rows], targets[rows]), rate)
+            seen += len(order)
+        return seen
+
+    def flat_weights(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def set_weights(self, row: np.ndarray) -> None:
+        """Takes over weights in the order of ``flat_weights``."""
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        for (name, old), new in zip(self.weights.items(), np.split(row, ends[:-1])):
+            self.weights[name] = new.reshape(old.shape).astype(np.float32)
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log probability of every class of all texts, one after the other."""

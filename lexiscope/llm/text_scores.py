@@ -3,15 +3,20 @@
 The model mixes two predictions of each word: the attention model spells it from
 the subwords before it, and the word counts know whole words.
 
-Word counts cover all training texts.  The most frequent words travel to every
-task as a table of bounded size; the others meet their counts in a join, so the
-vocabulary may grow without limit.
+Word counts and the attention model cover all training texts.  The model first
+meets a few texts in one task, so that all tasks start from common ground; each
+task then reads its share of all texts, and the weights are averaged.
+
+The most frequent words travel to every task as a table of bounded size; the
+others meet their counts in a join, so the vocabulary may grow without limit.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable, Iterator
+from copy import deepcopy
 
 import numpy as np
 import pandas as pd
@@ -27,8 +32,14 @@ END_ID = 0
 END = END_ID.to_bytes(4, "little")
 # Words whose counts are sent to every task.
 FREQUENT_WORDS = 100_000
-# Expected number of texts that the attention model is trained on.
-TRAINING_TEXTS = 1500
+# Expected number of texts that the attention model meets before it reads all of them.
+FIRST_TEXTS = 1500
+# Words that one task trains on, about; more words are dealt to more tasks.
+WORDS_PER_TASK = 2_000_000
+# Texts whose windows are shuffled together in training.
+TEXTS_SHUFFLED = 256
+# Weights that travel in one row when the tasks' models are averaged.
+WEIGHTS_PER_ROW = 1 << 16
 TEXTS_AT_ONCE = 32
 # Weight of the word counts in the mixture; the attention model has the rest.
 COUNTS_WEIGHT = 0.5
@@ -78,6 +89,59 @@ def subword_counts(counts: DataFrame, tokenizer: str, ends: int) -> np.ndarray:
     return result
 
 
+def averaged(
+    texts: DataFrame, model: AttentionModel, learn: Callable[[AttentionModel, Iterator], int]
+) -> None:
+    """Lets every task ``learn`` from its texts, and gives the model the mean of their weights.
+
+    ``learn`` returns how many windows a task has read, by which its weights count.
+    """
+
+    def trained(frames):
+        own = deepcopy(model)
+        if seen := learn(own, frames):
+            row = own.flat_weights()
+            for part, at in enumerate(range(0, len(row), WEIGHTS_PER_ROW)):
+                values = row[at : at + WEIGHTS_PER_ROW].astype("<f4").tobytes()
+                yield pd.DataFrame({"part": [part], "seen": [seen], "weights": [values]})
+
+    def mean(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["seen", "weights"])
+        rows = np.stack([np.frombuffer(w, "<f4") for w in frame.weights])
+        found = np.average(rows, 0, frame.seen.to_numpy(float)).astype("<f4").tobytes()
+        return pd.DataFrame({"part": frame.part[:1], "weights": [found]})
+
+    parts = (
+        texts.mapInPandas(trained, "part int, seen long, weights binary")
+        .groupBy("part").applyInPandas(mean, "part int, weights binary").collect()
+    )
+    if parts:
+        model.set_weights(np.concatenate([np.frombuffer(r.weights, "<f4") for r in sorted(parts)]))
+
+
+def train(
+    model: AttentionModel, training: DataFrame, texts: int, n_words: int, class_of: np.ndarray, tokenizer: str
+) -> None:
+    """Trains on some texts in one task, then on all ``texts`` texts in as many tasks as they need."""
+
+    def batches(frames):
+        ids_of = WordIds(tokenizer)
+        for frame in frames:
+            for at in range(0, len(frame), TEXTS_SHUFFLED):
+                yield [
+                    class_of[np.frombuffer(b"".join(ids_of.of_words(lowered(t))) + END, "<u4")]
+                    for t in frame.text[at : at + TEXTS_SHUFFLED]
+                ]
+
+    first = training.where(spread(F.col("doc_id"), min(1.0, FIRST_TEXTS / max(1, texts))))
+    first = first.select("doc_id", "text").repartition(1).sortWithinPartitions("doc_id", "text")
+    averaged(first, model, lambda own, frames: own.fit(t for batch in batches(frames) for t in batch))
+    tasks = max(1, math.ceil(n_words / WORDS_PER_TASK))
+    averaged(
+        training.select("text").coalesce(tasks), model, lambda own, frames: own.read(batches(frames))
+    )
+
+
 def text_scores(docs: DataFrame, held_out: Column, tokenizer: str) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every row.
 
@@ -101,13 +165,8 @@ def text_scores(docs: DataFrame, held_out: Column, tokenizer: str) -> DataFrame:
     }
     subwords = subword_classes(subword_counts(counts, tokenizer, texts))
 
-    model, ids_of = AttentionModel(subwords.log_class), WordIds(tokenizer)
-    share = min(1.0, TRAINING_TEXTS / max(1, texts))
-    sample = training.where(spread(F.col("doc_id"), share)).orderBy("doc_id").select("text").collect()
-    model.fit([
-        subwords.class_of[np.frombuffer(b"".join(ids_of.of_words(lowered(r.text))) + END, "<u4")]
-        for r in sample
-    ])
+    model = AttentionModel(subwords.log_class)
+    train(model, training, texts, total, subwords.class_of, tokenizer)
     end = log_share(texts)
 
     def spelled(ids: list[list[bytes]]) -> np.ndarray:

@@ -130,6 +130,20 @@ def test_attention_learns_a_pattern():
     assert model.score([text]).mean() > before / 4
 
 
+def test_attention_learns_from_texts_outside_the_first_ones(spark, word_tokenizer, monkeypatch):
+    monkeypatch.setattr(text_scores, "FIRST_TEXTS", 0)
+    monkeypatch.setattr(text_scores, "WORDS_PER_TASK", 100_000)
+    rows = [(k, "the cat and the dog " * 100) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = text_scores.word_counts(docs)
+    kinds = attention_lm.subword_classes(text_scores.subword_counts(counts, word_tokenizer, 400))
+    model = attention_lm.AttentionModel(kinds.log_class)
+    ids = np.frombuffer(subwords.WordIds(word_tokenizer)(" the cat and the dog" * 20), "<u4")
+    before = model.score([kinds.class_of[ids]]).mean()
+    text_scores.train(model, docs, 400, 200_000, kinds.class_of, word_tokenizer)
+    assert model.score([kinds.class_of[ids]]).mean() > before / 4
+
+
 def test_text_scores_of_odd_texts(odd, none, word_tokenizer):
     scores = text_scores.text_scores(odd, F.col("doc_id") >= len(ODD_TEXTS), word_tokenizer)
     found = {r.doc_id: r for r in scores.collect()}
