@@ -1,21 +1,18 @@
-"""A small causal self-attention language model over subword classes, in numpy.
+"""A small causal self-attention language model over subwords, in numpy.
 
-Frequent subwords are classes of their own and the others share one, inside
-which a subword's probability follows its count in the corpus.  One layer of
-masked self-attention and a feed-forward step predict the next class, first its
-group and then the class within the group.  Long
-texts are read in overlapping windows: the overlap only gives context, so that
+Every subword is a class of its own, numbered by frequency.  One layer of masked
+self-attention and a feed-forward step predict the next class, first its group
+and then the class within the group.  Long texts are read in overlapping windows: the overlap only gives context, so that
 every subword is scored exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-CLASSES = 256
 WIDTH = 32
 WINDOW = 32
 OVERLAP = 8
@@ -25,24 +22,23 @@ WINDOWS_PER_STEP = 64
 # Most windows that ``fit`` draws from; further ones replace some of them at random.
 WINDOWS_HELD = 1 << 16
 # Classes per group; neighbours in frequency share a group.
-GROUP = 16
+GROUP = 256
 
 
 class Subwords(NamedTuple):
-    """Classes of subword ids, and the log probability of each id within its class."""
+    """The class of each subword id, and the log share of each class in the corpus."""
 
     class_of: np.ndarray
-    log_within: np.ndarray
     log_class: np.ndarray
 
 
-def subword_classes(counts: np.ndarray, classes: int = CLASSES) -> Subwords:
-    """Classes from the count of every id; class 0 holds all but the most frequent ones."""
-    smoothed = counts + 0.1
-    class_of = np.zeros(len(counts), np.int64)
-    class_of[np.argsort(-counts, kind="stable")[: classes - 1]] = np.arange(1, classes)
-    mass = np.bincount(class_of, smoothed, classes)
-    return Subwords(class_of, np.log(smoothed / mass[class_of]), np.log(mass / mass.sum()))
+def subword_classes(counts: np.ndarray) -> Subwords:
+    """Classes from the count of every id, the most frequent first."""
+    order = np.argsort(-counts, kind="stable")
+    class_of = np.empty(len(counts), np.int64)
+    class_of[order] = np.arange(len(counts))
+    smoothed = counts[order] + 0.1
+    return Subwords(class_of, np.log(smoothed / smoothed.sum()))
 
 
 def windows(length: int) -> np.ndarray:
@@ -63,6 +59,17 @@ def softmax(logits: np.ndarray, axis: int) -> np.ndarray:
     return logits
 
 
+def by_group(chosen: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The classes of each group that occurs among the chosen ones, and where it does."""
+    group = chosen // GROUP
+    order = np.argsort(group, kind="stable")
+    starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+    for rows in np.split(order, starts[1:]):
+        if len(rows):
+            first = int(group[rows[0]]) * GROUP
+            yield slice(first, first + GROUP), rows
+
+
 def log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Log probability of one chosen row in each column of logits."""
     logits -= logits.max(0)
@@ -79,13 +86,17 @@ class Adam:
         self.second = {k: np.zeros_like(v) for k, v in weights.items()}
 
     def step(self, gradients: dict[str, np.ndarray], rate: float) -> None:
+        """Moves the weights; rows without any gradient, as of absent subwords, stay as they are."""
         self.steps += 1
         for k, g in gradients.items():
-            self.first[k] += 0.1 * (g - self.first[k])
-            self.second[k] += 0.01 * (g * g - self.second[k])
-            move = self.first[k] / (1 - 0.9**self.steps)
-            move /= np.sqrt(self.second[k] / (1 - 0.99**self.steps)) + 1e-8
-            self.weights[k] -= np.float32(rate) * move
+            rows = np.flatnonzero(g.any(1) if g.ndim == 2 else g)
+            g = g[rows]
+            first = self.first[k][rows] * np.float32(0.9) + np.float32(0.1) * g
+            second = self.second[k][rows] * np.float32(0.99) + np.float32(0.01) * g * g
+            self.first[k][rows], self.second[k][rows] = first, second
+            first /= 1 - 0.9**self.steps
+            first /= np.sqrt(second / (1 - 0.99**self.steps)) + 1e-8
+            self.weights[k][rows] -= np.float32(rate) * first
 
 
 class AttentionModel:
@@ -98,7 +109,7 @@ class AttentionModel:
         shapes = {
             "embed": (classes + 1, WIDTH), "place": (WINDOW, WIDTH), "qkv": (WIDTH, 3 * WIDTH),
             "mix": (WIDTH, WIDTH), "up": (WIDTH, 2 * WIDTH), "down": (2 * WIDTH, WIDTH),
-            "out": (WIDTH, classes), "group": (WIDTH, classes // GROUP),
+            "out": (classes, WIDTH), "group": (WIDTH, classes // GROUP),
         }
         self.weights = {k: draw.normal(0, 0.15, s).astype(np.float32) for k, s in shapes.items()}
         self.weights["bias"] = log_class.astype(np.float32)
@@ -134,13 +145,9 @@ class AttentionModel:
         counts = np.ones(targets.shape, bool) if counts is None else counts
         w, s = self.weights, self._attend(inputs)
         y, t = self._feed(s["x"][counts], s["c"][counts])[2], targets[counts]
-        group = t // GROUP
-        found = log_share(w["group"].T @ y.T + w["group_bias"][:, None], group)
-        order = np.argsort(group, kind="stable")
-        ends = np.cumsum(np.bincount(group, minlength=w["group"].shape[1]))
-        for g, rows in enumerate(np.split(order, ends[:-1])):
-            own = slice(g * GROUP, (g + 1) * GROUP)
-            found[rows] += log_share(w["out"][:, own].T @ y[rows].T + w["bias"][own, None], t[rows] % GROUP)
+        found = log_share(w["group"].T @ y.T + w["group_bias"][:, None], t // GROUP)
+        for own, rows in by_group(t):
+            found[rows] += log_share(w["out"][own] @ y[rows].T + w["bias"][own, None], t[rows] % GROUP)
         return found
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
@@ -151,14 +158,15 @@ class AttentionModel:
         groups = softmax(y @ w["group"] + w["group_bias"], -1)
         groups[at, t // GROUP] -= 1
         groups /= t.size
-        logits = (y @ w["out"] + w["bias"]).reshape(t.size, -1, GROUP)
-        p = np.zeros_like(logits)
-        p[at, t // GROUP] = softmax(logits[at, t // GROUP], -1)
-        p = p.reshape(t.size, -1)
-        p[at, t] -= 1
-        p /= t.size
-        g = {"out": y.T @ p, "bias": p.sum(0), "group": y.T @ groups, "group_bias": groups.sum(0)}
-        dy = p @ w["out"].T + groups @ w["group"].T
+        g = {"out": np.zeros_like(w["out"]), "bias": np.zeros_like(w["bias"])}
+        g |= {"group": y.T @ groups, "group_bias": groups.sum(0)}
+        dy = groups @ w["group"].T
+        for own, rows in by_group(t):
+            p = softmax(y[rows] @ w["out"][own].T + w["bias"][own], -1)
+            p[np.arange(len(rows)), t[rows] % GROUP] -= 1
+            p /= t.size
+            g["out"][own], g["bias"][own] = p.T @ y[rows], p.sum(0)
+            dy[rows] += p @ w["out"][own]
         dr = (dy @ w["down"].T) * (r > 0)
         g["down"], g["up"] = r.T @ dy, h.T @ dr
         dh = dy + dr @ w["up"].T

@@ -173,7 +173,6 @@ def text_scores(docs: DataFrame, held_out: Column, tokenizer: str) -> DataFrame:
         """Log10 probability that the attention model gives each word, ends included."""
         texts = [np.frombuffer(b"".join(own), "<u4") for own in ids]
         each = model.score([subwords.class_of[t] for t in texts])
-        each = each + subwords.log_within[np.concatenate(texts)]
         sums = np.concatenate(([0.0], np.cumsum(each, dtype=np.float64))) / math.log(10)
         return np.diff(sums[np.cumsum([0, *(len(i) // 4 for own in ids for i in own)])])
 

@@ -130,6 +130,16 @@ def test_attention_learns_a_pattern():
     assert model.score([text]).mean() > before / 4
 
 
+def test_attention_tells_rare_subwords_apart():
+    kinds = attention_lm.subword_classes(np.concatenate((np.full(300, 50), np.full(400, 2))))
+    assert sorted(kinds.class_of) == list(range(700))
+    rare = kinds.class_of[[600, 650]]
+    model = attention_lm.AttentionModel(kinds.log_class)
+    text = np.tile(rare, 300)
+    model.fit([text], steps=100)
+    assert model.score([text]).mean() > -0.5
+
+
 def test_attention_learns_from_texts_outside_the_first_ones(spark, word_tokenizer, monkeypatch):
     monkeypatch.setattr(text_scores, "FIRST_TEXTS", 0)
     monkeypatch.setattr(text_scores, "WORDS_PER_TASK", 100_000)
