@@ -3,7 +3,8 @@
 Vectors are scaled to length one and cut into two halves, each quantised to its
 own set of centroids; a pair of centroids is a cell.  A query visits cells in
 the order of the summed distances of its halves, found with a heap, until the
-cells hold a given share of all vectors.  Everything in the visited cells is
+cells hold a given share of all vectors, and of all distinct directions too: a cell
+full of copies says little about the other vectors.  Everything in the visited cells is
 ranked by the exact cosine of the original vectors.
 """
 
@@ -15,6 +16,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,7 +26,7 @@ from lexiscope.llm.texts import spread, stored
 CENTROIDS = 64
 # Expected number of vectors that the centroids are fitted on.
 TRAINING_VECTORS = 10_000
-# Share of all vectors that the visited cells hold, and the fewest visited.
+# Share of all vectors, and of all distinct directions, that the visited cells hold, and the fewest visited.
 VISITED_SHARE = 0.45
 VISITED_LEAST = 1000
 # Vectors and queries that meet in one task.
@@ -51,16 +53,25 @@ def centroids(rows: np.ndarray, count: int, rounds: int = 20) -> np.ndarray:
     return centres
 
 
-def visited_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: int) -> dict:
-    """Cells by growing summed distance until they hold ``wanted`` vectors: first -> seconds."""
+def visited_cells(
+    first: np.ndarray, second: np.ndarray, sizes: np.ndarray, distinct: np.ndarray, share: float
+) -> dict:
+    """Cells by growing summed distance until they hold enough vectors: first -> seconds.
+
+    Enough is ``share`` of all vectors and of the distinct ones, ``VISITED_LEAST`` at least.
+    """
+    wanted, wanted_kinds = (
+        min(n, max(VISITED_LEAST, math.ceil(share * n))) for n in (int(sizes.sum()), int(distinct.sum()))
+    )
     a, b = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
     near_a, near_b = first[a].tolist(), second[b].tolist()
-    a, b, sizes = a.tolist(), b.tolist(), sizes.tolist()
-    heap, held, cells = [(near_a[0] + near_b[0], 0, 0)], 0, {}
-    while heap and held < wanted:
+    a, b, sizes, distinct = a.tolist(), b.tolist(), sizes.tolist(), distinct.tolist()
+    heap, held, kinds, cells = [(near_a[0] + near_b[0], 0, 0)], 0, 0, {}
+    while heap and (held < wanted or kinds < wanted_kinds):
         _, i, j = heappop(heap)
         if size := sizes[a[i]][b[j]]:
             held += size
+            kinds += distinct[a[i]][b[j]]
             cells.setdefault(a[i], []).append(b[j])
         if j == 0 and i + 1 < len(a):
             heappush(heap, (near_a[i + 1] + near_b[0], i + 1, 0))
@@ -118,24 +129,36 @@ def nearest(
     sample /= np.sqrt((sample**2).sum(1))[:, None]
     firsts, seconds = centroids(sample[:, :half], CENTROIDS), centroids(sample[:, half:], CENTROIDS)
 
-    def distances(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    def directions(frame: pd.DataFrame) -> np.ndarray:
         unit = np.stack(frame.v)
-        unit = unit / np.sqrt((unit**2).sum(1))[:, None]
+        return unit / np.sqrt((unit**2).sum(1))[:, None]
+
+    def distances(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return squared_distances(unit[:, :half], firsts), squared_distances(unit[:, half:], seconds)
 
     def quantised(frames):
         for frame in frames:
             if len(frame):
-                first, second = distances(frame)
-                yield frame.assign(first=first.argmin(1), second=second.argmin(1))
+                unit = directions(frame)
+                first, second = distances(unit)
+                # Rounded, so that copies of another length are the same direction; 0.0 drops signs of zeros.
+                prints = [xxhash.xxh64_intdigest(u.tobytes()) for u in unit.round(6) + 0.0]
+                yield frame.assign(
+                    first=first.argmin(1), second=second.argmin(1),
+                    direction=np.array(prints, np.uint64).astype(np.int64),
+                )
 
     index = stored(
-        rows.mapInPandas(quantised, "vec_id long, v array<double>, first int, second int"), "index"
+        rows.mapInPandas(
+            quantised, "vec_id long, v array<double>, first int, second int, direction long"
+        ),
+        "index",
     )
-    sizes = np.zeros((len(firsts), len(seconds)), np.int64)
-    for r in index.groupBy("first", "second").count().collect():
-        sizes[r.first, r.second] = r["count"]
-    wanted = min(total, max(VISITED_LEAST, math.ceil(visited_share * total)))
+    sizes, distinct = np.zeros((2, len(firsts), len(seconds)), np.int64)
+    copies = index.groupBy("first", "second", "direction").agg(F.count("*").alias("n"))
+    held = copies.groupBy("first", "second").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+    for r in held.collect():
+        sizes[r.first, r.second], distinct[r.first, r.second] = r.n, r.kinds
     # A first centroid with many vectors is dealt to several tasks, and so are many queries.
     parts = np.ceil(sizes.sum(1) / ENTRIES_PER_TASK).astype(int).tolist()
     queries = rows.where(is_query)
@@ -146,15 +169,15 @@ def nearest(
             if not len(frame):
                 continue
             found = []
-            for query_id, v, first, second in zip(frame.vec_id, frame.v, *distances(frame)):
-                for cell, others in visited_cells(first, second, sizes, wanted).items():
+            for query_id, v, first, second in zip(frame.vec_id, frame.v, *distances(directions(frame))):
+                for cell, others in visited_cells(first, second, sizes, distinct, visited_share).items():
                     found += [(query_id, v, cell, part, others) for part in range(parts[cell])]
             yield pd.DataFrame(found, columns=["query_id", "q", "first", "part", "seconds"])
 
     asked = queries.mapInPandas(
         visits, "query_id long, q array<double>, first int, part int, seconds array<int>"
     ).withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-    held = index.withColumn(
+    held = index.drop("direction").withColumn(
         "part", F.pmod(F.xxhash64("vec_id"), F.array(*map(F.lit, parts))[F.col("first")]).cast("int")
     ).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 

@@ -185,6 +185,28 @@ def test_nearest_equals_brute_force_for_few_vectors(spark):
     assert neighbours.nearest(frame.where("vec_id > 899"), F.lit(True)).count() == 0
 
 
+def test_nearest_finds_neighbours_among_many_copies(spark):
+    draw = np.random.default_rng(9)
+
+    def directions(*shape):
+        drawn = draw.normal(size=shape)
+        return drawn / np.linalg.norm(drawn, axis=-1, keepdims=True)
+
+    # Groups of six near vectors around a common middle; a third of the rows are copies of the middle.
+    middle, groups, own = directions(64), directions(667, 64), directions(4000, 64)
+    vectors = 0.7 * middle + 0.5 * np.repeat(groups, 6, 0)[:4000] + 0.26**0.5 * own
+    vectors = np.concatenate((vectors, np.tile(middle, (2000, 1)))).astype(np.float32).astype(float)
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    asked = (F.col("vec_id") % 50 == 0) & (F.col("vec_id") < 4000)
+    found, hits = neighbours.nearest(frame, asked).toPandas().groupby("query_id").vec_id, []
+    for query, near in found:
+        cosine = (unit @ unit[query]).round(12)
+        cosine[query] = -9
+        hits.append(len({*near} & {*np.lexsort((np.arange(6000), -cosine))[:5]}) / 5)
+    assert len(hits) == 80 and np.mean(hits) >= 0.98
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     text = "The quick Brown fox jumps over the lazy dog the quick brown fox"
     words = text.lower().split()
