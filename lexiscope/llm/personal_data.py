@@ -82,18 +82,35 @@ ODD = re.compile(f"[{re.escape(INVISIBLE + ''.join(LOOKALIKES))}Ａ-Ｚａ-ｚ]|
 
 AT_WORDS = "at|arroba|arobase"
 DOT_WORDS = "dot|punkt|punto|point"
-# Endings that a domain in plain words must have: common ones and all two-letter ones.
-TOP_DOMAINS = "com|org|net|edu|gov|info|[a-z]{2}"
+# Endings that a domain after a plain word for "@" must have: common ones and all two-letter ones.
+TOP_DOMAINS = (
+    "com|org|net|edu|gov|mil|int|info|biz|name|pro|mobi|jobs|asia|coop|aero|museum|travel|tel|cat|post|arpa|"
+    "dev|app|web|xyz|top|icu|vip|win|bid|one|new|now|page|site|website|online|space|host|hosting|cloud|email|"
+    "mail|tech|technology|digital|systems|software|network|solutions|services|support|company|business|"
+    "agency|studio|design|media|press|news|blog|wiki|club|group|team|community|social|chat|link|click|live|"
+    "life|world|global|international|earth|city|town|shop|store|market|finance|bank|money|capital|fund|"
+    "consulting|legal|law|health|care|clinic|doctor|academy|school|college|university|education|science|"
+    "institute|foundation|church|games|game|fun|art|photo|photography|gallery|video|film|music|audio|radio|"
+    "fashion|style|beauty|fitness|food|cafe|restaurant|bar|pub|hotel|tours|house|homes|land|garden|"
+    "berlin|hamburg|koeln|cologne|bayern|wien|tirol|swiss|paris|bzh|london|wales|scot|irish|amsterdam|"
+    "madrid|barcelona|eus|gal|nyc|tokyo|moscow|istanbul|africa|google|amazon|apple|[a-z]{2}"
+)
 BRACKETED = re.compile(
     rf"[\[({{<]\s{{0,3}}(?:(?P<at>{AT_WORDS}|@)|{DOT_WORDS}|\.)\s{{0,3}}[\])}}>]", re.I
 )
+SPELLED_SIGN = re.compile(rf"\s(?:(?P<at>{AT_WORDS}|@)|{DOT_WORDS})\s", re.I)
+DOT_WORD = re.compile(rf"\s(?:{DOT_WORDS})\s", re.I)
+# A stop that is spelled out or in brackets.
+HIDDEN_STOP = rf"(?:\s(?:{DOT_WORDS})\s|\s?[\[({{<]\s{{0,3}}(?:{DOT_WORDS}|\.)\s{{0,3}}[\])}}>]\s?)"
+STOP = rf"(?:\.|{HIDDEN_STOP})"
+# A plain word for "@" needs a hidden stop behind it: "available at example.com" is no address.
+# After a real or bracketed sign, a domain whose stops are all hidden may have any ending.
 SPELLED_ADDRESS = re.compile(
-    rf"(?<=[\w.%+-])\s(?:{AT_WORDS})\s[\w-]+(?:(?:\s(?:{DOT_WORDS})\s|\.)[\w-]+)*"
-    rf"\s(?:{DOT_WORDS})\s(?:{TOP_DOMAINS})\b"
-    rf"|(?<=[0-9])(?:\s(?:{DOT_WORDS})\s[0-9]+){{3}}", re.I
+    rf"(?<=[\w.%+-])(?:\s(?:{AT_WORDS}|@)\s(?=[\w-]+(?:\.[\w-]+)*{HIDDEN_STOP})"
+    rf"|(?P<sign>@|\s?[\[({{<]\s{{0,3}}(?:{AT_WORDS}|@)\s{{0,3}}[\])}}>]\s?))"
+    rf"(?:[\w-]+(?:{STOP}[\w-]+)*{STOP}(?:{TOP_DOMAINS})\b|(?(sign)[\w-]+(?:{HIDDEN_STOP}[a-z][\w-]*)+|(?!)))"
+    rf"|(?<=[0-9])(?:{STOP}[0-9]+){{3}}", re.I
 )
-SPELLED_SIGN = re.compile(rf"\s(?:(?P<at>{AT_WORDS})|{DOT_WORDS})\s", re.I)
-DOT_WORD = re.compile(rf"\s(?:{DOT_WORDS})\s", re.I)
 
 # Zero to nine in English, German, French and Spanish; "oh" is read as zero.
 DIGIT_WORDS = (
@@ -169,10 +186,25 @@ def sign_edits(text: str) -> list[Edit]:
         start -= text[max(0, start - 2) : start].endswith(" ")
         end += text.startswith(" ", end)
         edits.append((start, end, "@" if m["at"] else "."))
-    if DOT_WORD.search(text):
+    if edits or DOT_WORD.search(text):
+        stops = {m.end(): m.start() for m in DOT_WORD.finditer(text)}
+        bracketed = {end: start for start, end, new in edits if new == "."}
         for m in SPELLED_ADDRESS.finditer(text):
             for s in SPELLED_SIGN.finditer(text, *m.span()):
                 edits.append((*s.span(), "@" if s["at"] else "."))
+            # Spelled stops of the local part, from its end to its start.
+            at = m.start()
+            while at:
+                start = at
+                while start and text[start - 1] in LOCAL_CHARS:
+                    start -= 1
+                if start == at:
+                    break
+                if start in stops:
+                    at = stops[start]
+                    edits.append((at, start, "."))
+                else:
+                    at = bracketed.get(start, 0)
     return apart(edits)
 
 

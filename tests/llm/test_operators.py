@@ -86,6 +86,16 @@ def test_plain_personal_data_equals_patterns():
     [
         ("to jane (dot) doe [at] mail [dot] example [dot] com now", "to [email] now"),
         ("jane at example dot com ok", "[email] ok"),
+        ("to jane (at) example dot com now", "to [email] now"),
+        ("to jane@example dot com now", "to [email] now"),
+        ("to jane at example (dot) com now", "to [email] now"),
+        ("to jane at mail.example dot com now", "to [email] now"),
+        ("to jane dot doe at example dot com now", "to [email] now"),
+        ("to jane dot m (dot) doe [at] example dot com now", "to [email] now"),
+        ("jane at example dot dev or joe at example dot biz", "[email] or [email]"),
+        ("jane (at) example dot anything", "[email]"),
+        ("available at example.com (at) last", "available at example.com (at) last"),
+        ("10 dot 0.0[.]1 x", "[ip] x"),
         ("call plus four nine one five one two three four five six now", "call [phone] now"),
         ("jаne@exаmple.com", "[email]"),
         ("ja​ne@exa­mple.com", "[email]"),
