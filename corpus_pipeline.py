@@ -45,14 +45,20 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def first_of_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group.
+    """Keeps one row of each near-duplicate group: the first with the smallest id.
 
-    Rows repeated under that id all stay.
+    Rows with the same id, or without one, are told apart by their number.
     """
-    groups = simhash.near_duplicates(docs)
-    return docs.join(
-        groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti"
+    rows = stored(docs.withColumn("row_no", F.monotonically_increasing_id()), "rows")
+    groups = simhash.near_duplicates(rows.select(F.col("row_no").alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_no")
+    first = (
+        rows.select("row_no", "doc_id")
+        .join(groups.select(F.col("doc_id").alias("row_no"), "component_id"), "row_no")
+        .groupBy("component_id").agg(F.min(order).alias("first"))
+        .select("first.row_no")
     )
+    return rows.join(first, "row_no", "left_semi").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

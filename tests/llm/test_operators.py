@@ -15,6 +15,7 @@ import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lexiscope.llm import (
     attention_lm,
     byte_bpe,
@@ -264,6 +265,15 @@ def test_near_duplicates_of_odd_texts(odd, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_copy_stays(spark):
+    copied, other = "one text that stands here more than once", "something else entirely, seen a single time"
+    rows = [(5, copied), (3, copied), (3, copied), (None, copied), (None, other), (None, other), (8, "a third")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.first_of_copies(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(3, copied), (None, other), (8, "a third")}
+    assert len(kept) == 3
+
+
 def test_surface_counts():
     s = texts.surface("a b c\na b c\n\n\nx # d\n")
     assert (s.n_words, s.word_chars, s.n_symbols, s.n_dup_lines, s.n_repeat_words) == (9, 9, 1, 1, 6)
