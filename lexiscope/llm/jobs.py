@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from lexiscope.llm import (
     byte_bpe,
+    centroids,
+    chat,
+    fill_in_middle,
     language,
     neighbours,
     packing,
@@ -113,3 +116,42 @@ def document_text_scores(
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
     docs = table(spark, tables_dir, "documents")
     return text_scores.text_scores(docs, fold(F.col("doc_id"), 10) == 0, subwords.read_text(path))
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the output and of the text read back."""
+    found = fill_in_middle.fill_in_middle(table(spark, tables_dir, "documents"))
+    cut = fill_in_middle.parts(F.col("output"), F.col("form"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id", "n", "form",
+        F.length(cut["prefix"]).cast("long").alias("prefix_chars"),
+        F.length(cut["middle"]).cast("long").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(text, 256).alias("restored_sha256"),
+    )
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings, with each vector's distance and the inertias."""
+    return centroids.clusters(table(spark, tables_dir, "embeddings"))
+
+
+def formatted_conversations(records: DataFrame) -> DataFrame:
+    """Digests of all conversations of ``records`` (conv_id, turn, record), read back from their training texts."""
+    whole = chat.formatted(records).select(
+        "conv_id", "segments", chat.conversation_text(F.col("segments")).alias("text")
+    )
+    read = whole.select(
+        "conv_id", F.length("text").cast("long").alias("formatted_chars"),
+        chat.read_turns(F.col("text")).alias("turns"), chat.trained_text(F.col("segments")).alias("trained"),
+    )
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
