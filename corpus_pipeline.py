@@ -22,6 +22,7 @@ from lexiscope.llm import (
 )
 from lexiscope.llm.jobs import WORD_TOKENIZER
 from lexiscope.llm.texts import stored, table
+from lexiscope.plans.joins import small_side
 
 # Closeness to the nearest language profile under which a text is in no known language.
 MIN_LANGUAGE_SCORE = 0.1
@@ -39,9 +40,11 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps texts that pass the quality rules; cutoffs are learned from ``labels``."""
-    verdicts = quality_rules.quality_verdicts(docs, table(spark, tables_dir, "labels"))
-    return docs.join(verdicts.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    """Keeps texts that pass the quality rules; cutoffs are learned from ``labels``.
+
+    Each row is judged by its own text, also without an id or with a repeated one.
+    """
+    return quality_rules.kept_rows(docs, table(spark, tables_dir, "labels"))
 
 
 def first_of_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,16 +52,18 @@ def first_of_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
     Rows with the same id, or without one, are told apart by their number.
     """
-    rows = stored(docs.withColumn("row_no", F.monotonically_increasing_id()), "rows")
-    groups = simhash.near_duplicates(rows.select(F.col("row_no").alias("doc_id"), "text"))
+    row = F.struct(*docs.columns).alias("row")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row_no"), row), "rows")
+    groups = simhash.near_duplicates(rows.select(F.col("row_no").alias("doc_id"), "row.text"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_no")
-    first = (
-        rows.select("row_no", "doc_id")
-        .join(groups.select(F.col("doc_id").alias("row_no"), "component_id"), "row_no")
-        .groupBy("component_id").agg(F.min(order).alias("first"))
-        .select("first.row_no")
+    placed = rows.select("row_no", "row.doc_id").join(
+        groups.select(F.col("doc_id").alias("row_no"), "component_id"), "row_no"
     )
-    return rows.join(first, "row_no", "left_semi").select(docs.columns)
+    members = stored(placed, "members")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_no")
+    # Copies are fewer than texts, so it is they that are looked up.
+    copies = members.join(first, "row_no", "left_anti").select("row_no")
+    return rows.join(small_side(copies), "row_no", "left_anti").select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
