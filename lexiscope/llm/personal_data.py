@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from hashlib import sha256
+from operator import itemgetter
 from typing import NamedTuple
 from unicodedata import decimal
 
@@ -109,7 +110,7 @@ SPELLED_ADDRESS = re.compile(
     rf"(?<=[\w.%+-])(?:\s(?:{AT_WORDS}|@)\s(?=[\w-]+(?:\.[\w-]+)*{HIDDEN_STOP})"
     rf"|(?P<sign>@|\s?[\[({{<]\s{{0,3}}(?:{AT_WORDS}|@)\s{{0,3}}[\])}}>]\s?))"
     rf"(?:[\w-]+(?:{STOP}[\w-]+)*{STOP}(?:{TOP_DOMAINS})\b|(?(sign)[\w-]+(?:{HIDDEN_STOP}[a-z][\w-]*)+|(?!)))"
-    rf"|(?<=[0-9])(?:{STOP}[0-9]+){{3}}", re.I
+    rf"|(?<=[0-9])(?P<ip>(?:{STOP}[0-9]+){{3}})", re.I
 )
 
 # Zero to nine in English, German, French and Spanish; "oh" is read as zero.
@@ -189,14 +190,15 @@ def sign_edits(text: str) -> list[Edit]:
     if edits or DOT_WORD.search(text):
         stops = {m.end(): m.start() for m in DOT_WORD.finditer(text)}
         bracketed = {end: start for start, end, new in edits if new == "."}
+        done = 0
         for m in SPELLED_ADDRESS.finditer(text):
             for s in SPELLED_SIGN.finditer(text, *m.span()):
                 edits.append((*s.span(), "@" if s["at"] else "."))
-            # Spelled stops of the local part, from its end to its start.
-            at = m.start()
-            while at:
+            # Spelled stops of the local part, from its end back to the match before at most.
+            at = done if m["ip"] else m.start()
+            while at > done:
                 start = at
-                while start and text[start - 1] in LOCAL_CHARS:
+                while start > done and text[start - 1] in LOCAL_CHARS:
                     start -= 1
                 if start == at:
                     break
@@ -205,6 +207,7 @@ def sign_edits(text: str) -> list[Edit]:
                     edits.append((at, start, "."))
                 else:
                     at = bracketed.get(start, 0)
+            done = m.end()
     return apart(edits)
 
 
@@ -276,10 +279,15 @@ def personal_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     if not text:
         return [], []
     plain = plain_spans(text)
-    new = {
-        s for s in disguised_spans(text)
-        if not any(p[2] == s[2] and p[0] <= s[0] and s[1] <= p[1] for p in plain)
-    }
+    by_kind = [[s for s in plain if s[2] == kind] for kind in range(len(KINDS))]
+
+    def held(start: int, end: int, kind: int) -> bool:
+        """Plain spans of a kind lie apart, so only the last one to start before can hold another."""
+        own = by_kind[kind]
+        at = bisect_right(own, start, key=itemgetter(0)) - 1
+        return at >= 0 and end <= own[at][1]
+
+    new = {s for s in disguised_spans(text) if not held(*s)}
     return plain, sorted({*plain, *new}, key=lambda s: (s[0], s[2], s[1]))
 
 
