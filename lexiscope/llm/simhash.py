@@ -9,7 +9,9 @@ is first mapped to the numbers of set bits in its segments.  The Manhattan
 distance of two such points never exceeds the bit distance, so fingerprints can
 only be linked if their points lie within ``max_bits``; then some grid point is
 at most half as far from each.  Entering every point at the grid points around
-it finds all fingerprints with such company.  Those are verified exactly: two
+it finds all fingerprints with such company.  Some share a grid point by chance;
+a second grid, whose segments take the bits in another order, leaves few of these,
+however many fingerprints there are.  The rest are verified exactly: two
 fingerprints are linked only if some fingerprint lies half-way between them,
 which at most a fixed number of others share.
 """
@@ -33,6 +35,11 @@ MAX_BITS = 2
 HASH_SEED = 42
 SEGMENTS = 16
 SEGMENT_BITS = 64 // SEGMENTS
+# Bits of each segment as masks: neighbouring bits in one grid, bits far apart in the other.
+GRIDS = (
+    [sum(1 << (s * SEGMENT_BITS + b) for b in range(SEGMENT_BITS)) for s in range(SEGMENTS)],
+    [sum(1 << (s + b * SEGMENTS) for b in range(SEGMENT_BITS)) for s in range(SEGMENTS)],
+)
 VOTES_AT_ONCE = 1 << 15
 
 
@@ -80,10 +87,11 @@ def steps(segments: int, radius: int) -> np.ndarray:
     return np.array(sorted(found), np.int8)
 
 
-def grid_points(prints: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def grid_points(
+    prints: np.ndarray, moves: np.ndarray, segments: list[int] = GRIDS[0]
+) -> tuple[np.ndarray, np.ndarray]:
     """(row, cell): the cells around each fingerprint's segment counts, as packed numbers."""
-    shifts = np.arange(SEGMENTS, dtype=np.uint64) * np.uint64(SEGMENT_BITS)
-    parts = (prints.astype(np.uint64)[:, None] >> shifts) & np.uint64((1 << SEGMENT_BITS) - 1)
+    parts = prints.astype(np.uint64)[:, None] & np.array(segments, np.uint64)
     points = np.bitwise_count(parts).astype(np.int8)
     cells = points[:, None, :] + moves[None]
     row, move = np.nonzero(((cells >= 0) & (cells <= SEGMENT_BITS)).all(2))
@@ -91,6 +99,23 @@ def grid_points(prints: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.n
     return row, cells[row, move].astype(np.int64) @ weights
 
 
+def with_company(prints: DataFrame, moves: np.ndarray, segments: list[int]) -> DataFrame:
+    """The distinct fingerprints that share a cell of one grid with another."""
+
+    def cells(frames):
+        for frame in frames:
+            own = frame.fingerprint.to_numpy()
+            for at in range(0, len(own), 2000):
+                row, cell = grid_points(own[at : at + 2000], moves, segments)
+                yield pd.DataFrame({"fingerprint": own[at : at + 2000][row], "cell": cell})
+
+    grid = prints.mapInPandas(cells, "fingerprint long, cell long")
+    crowded = grid.groupBy("cell").agg(
+        F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most")
+    ).where("least < most").select("cell")
+    return grid.join(crowded, "cell", "left_semi").select("fingerprint").distinct()
+
+
 def halfway_masks(max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Bit masks with up to half of ``max_bits`` (rounded up) bits, and which round down too."""
     masks = [
@@ -108,13 +133,6 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     moves = steps(SEGMENTS, (max_bits + 1) // 2)
     masks, near = halfway_masks(max_bits)
 
-    def cells(frames):
-        for frame in frames:
-            own = frame.fingerprint.to_numpy()
-            for at in range(0, len(own), 2000):
-                row, cell = grid_points(own[at : at + 2000], moves)
-                yield pd.DataFrame({"fingerprint": own[at : at + 2000][row], "cell": cell})
-
     def halfways(frames):
         for frame in frames:
             own = frame.fingerprint.to_numpy()
@@ -125,11 +143,9 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 "near": np.tile(near, len(own)),
             })
 
-    grid = prints.mapInPandas(cells, "fingerprint long, cell long")
-    crowded = grid.groupBy("cell").agg(
-        F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most")
-    ).where("least < most").select("cell")
-    candidates = grid.join(crowded, "cell", "left_semi").select("fingerprint").distinct()
+    candidates = prints
+    for k, segments in enumerate(GRIDS):
+        candidates = stored(with_company(candidates, moves, segments), f"company-{k}")
     hub = F.min(F.when(F.col("near"), F.col("fingerprint"))).over(Window.partitionBy("middle"))
     return (
         candidates.mapInPandas(halfways, "fingerprint long, middle long, near boolean")
