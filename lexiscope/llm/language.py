@@ -79,8 +79,8 @@ def learn_profiles(
 
     def counted(frames):
         for frame in frames:
-            for language, texts in frame.groupby("l")["t"]:
-                codes, n = np.unique(np.concatenate([grams(t) for t in texts]), return_counts=True)
+            for language, own in zip(frame.l, frame.t):
+                codes, n = np.unique(grams(own), return_counts=True)
                 yield pd.DataFrame({"l": language, "code": codes.astype(np.int64), "n": n})
 
     counts = (

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiscope.llm.texts import Surface, stored, surface
+from lexiscope.plans.joins import small_side
 
 # Base limits: fewer words, or a larger share of repeated words, always fail.
 MIN_WORDS = 50
@@ -168,3 +169,19 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row for each row of ``docs``: surface counts, ``base_failed`` and ``kept``."""
     measures = stored(measured(docs), "surface")
     return judged(measures, certified_cutoffs(measures, labels))
+
+
+def kept_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose own text passes the rules, with the columns of ``docs``.
+
+    Only labelled rows are measured to learn the cutoffs; all rows are then
+    judged where they are, so null and repeated ids change nothing.
+    """
+    known = small_side(labels.where("quality is not null").select("doc_id").distinct())
+    measures = stored(measured(docs.join(known, "doc_id", "left_semi")), "surface")
+    cutoffs = certified_cutoffs(measures, labels)
+    rows = docs.select(
+        F.struct("*").alias("row"), F.coalesce("lang", F.lit("")).alias("stratum"),
+        surface_of(F.col("text")).alias("s"),
+    ).select("row", "stratum", "s.*")
+    return judged(rows, cutoffs).where("kept").select("row.*")

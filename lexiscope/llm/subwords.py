@@ -4,7 +4,8 @@ The tokenizer splits texts at white space before anything else, so the ids of a
 text are those of its words in turn.  Words repeat a lot; their ids are kept.
 Words of printable ASCII and accented Latin-1 letters need no normalising beyond
 lower case, so their parts go straight to the merges; all others take the
-tokenizer's full path.
+tokenizer's full path.  Kept ids belong to one ``WordIds`` and go with it, so a
+worker's memory is free again when its task ends.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ import struct
 
 from lexiscope.llm.texts import words
 
-# Most words whose ids one Python worker keeps, and the longest word kept, in bytes.
-KEPT_WORDS = 400_000
+# Most words whose ids are kept at a time, and the longest word kept, in bytes.
+KEPT_WORDS = 200_000
 KEPT_LENGTH = 64
 
 # Words that only lower case can change, and how the tokenizer splits them before merging.
@@ -38,8 +39,6 @@ LETTER_SIGNS = {
     c: "".join(map(byte_sign, chr(c).encode())) for c in range(ord("ß"), ord("ÿ") + 1)
 }
 
-_kept: dict[tuple[int, int], dict[bytes, bytes]] = {}
-
 
 def read_text(path: str) -> str:
     with open(path, encoding="utf-8") as file:
@@ -61,7 +60,7 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.merges = self.tokenizer.model
-        self.kept = _kept.setdefault((hash(definition), len(definition)), {})
+        self.kept: dict[bytes, bytes] = {}
 
     def of_words(self, tokens: list[bytes]) -> list[bytes]:
         missing = list(set(tokens).difference(self.kept))

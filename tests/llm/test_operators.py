@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -111,6 +112,15 @@ def test_disguises_map_back_to_the_source(text, clean):
     assert personal_data.redact(text) == clean
 
 
+@pytest.mark.parametrize("unit", ["1.", "a.b@", "x dot ", "a at b ", "1 dot ", "7 (at) ", "one two ", "@", "+1 "])
+def test_long_runs_take_linear_time(unit):
+    """A quadratic search would take minutes for a million characters."""
+    text = unit * (1_000_000 // len(unit)) + " dot x at y dot com"
+    began = time.process_time()
+    personal_data.personal_spans(text)
+    assert time.process_time() - began < 60
+
+
 def test_luhn():
     assert personal_data.passes_luhn("4111111111111111")
     assert not personal_data.passes_luhn("4111111111111112")
