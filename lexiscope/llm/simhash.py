@@ -100,7 +100,7 @@ def grid_points(
 
 
 def with_company(prints: DataFrame, moves: np.ndarray, segments: list[int]) -> DataFrame:
-    """The distinct fingerprints that share a cell of one grid with another."""
+    """Those of the distinct fingerprints that share a cell of one grid with another."""
 
     def cells(frames):
         for frame in frames:
@@ -109,11 +109,9 @@ def with_company(prints: DataFrame, moves: np.ndarray, segments: list[int]) -> D
                 row, cell = grid_points(own[at : at + 2000], moves, segments)
                 yield pd.DataFrame({"fingerprint": own[at : at + 2000][row], "cell": cell})
 
-    grid = prints.mapInPandas(cells, "fingerprint long, cell long")
-    crowded = grid.groupBy("cell").agg(
-        F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most")
-    ).where("least < most").select("cell")
-    return grid.join(crowded, "cell", "left_semi").select("fingerprint").distinct()
+    others = F.count("*").over(Window.partitionBy("cell")) - 1
+    grid = prints.mapInPandas(cells, "fingerprint long, cell long").withColumn("others", others)
+    return grid.where("others > 0").select("fingerprint").distinct()
 
 
 def halfway_masks(max_bits: int) -> tuple[np.ndarray, np.ndarray]:
