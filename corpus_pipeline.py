@@ -8,6 +8,7 @@ but the last return the columns of ``documents``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from lexiscope.plans.joins import small_side
 
 # Closeness to the nearest language profile under which a text is in no known language.
 MIN_LANGUAGE_SCORE = 0.1
+BATCH_BYTES = "4m"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -78,12 +82,22 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return packing.packed(docs, subwords.read_text(path))
 
 
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with few bytes of text at a time in each Python worker, however long the texts."""
+
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, tables_dir)
+
+    return run_stage
+
+
 STAGES = [
-    ("language", known_language),
-    ("quality", good_quality),
-    ("copies", first_of_copies),
-    ("personal_data", without_personal_data),
-    ("packing", packed_sequences),
+    ("language", in_small_batches(known_language)),
+    ("quality", in_small_batches(good_quality)),
+    ("copies", in_small_batches(first_of_copies)),
+    ("personal_data", in_small_batches(without_personal_data)),
+    ("packing", in_small_batches(packed_sequences)),
 ]
 
 
