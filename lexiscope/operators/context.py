@@ -122,7 +122,8 @@ def peak_passages(
     first = F.expr(f"offset div {int(chunk_size)}")
     last = F.expr(f"(offset + size(words) - 1) div {int(chunk_size)}")
     spans = (
-        numbered.select("file", "line_no", first.alias("_first"), last.alias("_last"))
+        numbered.where(F.size("words") > 0)
+        .select("file", "line_no", first.alias("_first"), last.alias("_last"))
         .join(small_side(peaks), "file")
         .where(F.col("chunk").between(F.col("_first"), F.col("_last")))
         .groupBy(*peaks.columns)

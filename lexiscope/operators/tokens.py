@@ -54,31 +54,40 @@ def line_words(corpus_lines: DataFrame, text_key: str = "file") -> DataFrame:
 BLOCK_LINES = 4096
 
 
-def numbered_lines(corpus_lines: DataFrame, partitions: int | None = None) -> DataFrame:
-    """(file, line_no, offset, words): lines with kept tokens and the position of their first.
+def block_words(corpus_lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """(file, block, line_no, words): each distinct line once, with its kept tokens.
 
-    Lines are shuffled once, by file and block of line numbers; repeated lines
-    meet there.  A line's offset is the tokens of its file's earlier blocks,
-    from a small table of block totals, plus those before it in the block.
+    Lines are shuffled once, by file and block of line numbers; repeated lines meet there.
     """
-    key = ["file", "_block"]
-    blocked = corpus_lines.withColumn("_block", F.expr(f"line_no div {BLOCK_LINES}"))
+    key = ["file", "block"]
+    blocked = corpus_lines.withColumn("block", F.expr(f"line_no div {BLOCK_LINES}"))
     blocked = blocked.repartition(partitions, *key) if partitions else blocked.repartition(*key)
-    words = (
-        blocked.dropDuplicates(["file", "_block", "line_no"])
-        .select(*key, "line_no", kept_tokens(F.col("text")).alias("words"))
-        .where(F.size("words") > 0)
+    return blocked.dropDuplicates(["file", "block", "line_no"]).select(
+        *key, "line_no", kept_tokens(F.col("text")).alias("words")
     )
 
-    def before(window: Window, n: Column) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(n).over(earlier), F.lit(0)).cast("long")
 
+def sum_before(window: Window, n: Column) -> Column:
+    """Sum of ``n`` over the earlier rows of an ordered window; 0 for the first."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(n).over(earlier), F.lit(0)).cast("long")
+
+
+def numbered_lines(corpus_lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """(file, line_no, offset, words): every line and the position of its first kept token.
+
+    A line's offset is the tokens of its file's earlier blocks, from a small
+    table of block totals, plus those before it in the block.  Lines without
+    kept tokens stay, with no words: dropping them here would make Spark
+    tokenize each line again for the test.
+    """
+    key = ["file", "block"]
+    words = block_words(corpus_lines, partitions)
     totals = words.groupBy(*key).agg(F.sum(F.size("words")).alias("n"))
     starts = totals.select(
-        *key, before(Window.partitionBy("file").orderBy("_block"), F.col("n")).alias("start")
+        *key, sum_before(Window.partitionBy("file").orderBy("block"), F.col("n")).alias("start")
     )
-    in_block = before(Window.partitionBy(*key).orderBy("line_no"), F.size("words"))
+    in_block = sum_before(Window.partitionBy(*key).orderBy("line_no"), F.size("words"))
     return (
         words.withColumn("in_block", in_block)
         .join(starts, key)

@@ -104,15 +104,16 @@ def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_weighted_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """A headerless ``word<TAB>value`` lexicon; spaces around a field are ignored.
+    """A headerless ``word<TAB>value`` lexicon; white space around a field is ignored.
 
     A value of ``NA`` is null, and any other text that is no number fails the
     read.  Quotes are ordinary characters, and ``NA`` is an ordinary word.
     """
     fields = F.split(F.regexp_replace("value", "\r$", ""), "\t", 2)
-    value = F.trim(fields[1])
+    trimmed = lambda field: F.regexp_replace(field, r"(?U)^\s++|\s++$", "")
+    value = trimmed(fields[1])
     return spark.read.text(path).where("value != ''").select(
-        F.trim(fields[0]).alias("word"), F.when(value != "NA", value).cast("int").alias("value")
+        trimmed(fields[0]).alias("word"), F.when(value != "NA", value).cast("int").alias("value")
     )
 
 

@@ -117,12 +117,12 @@ def test_token_table_merge_handles_late_and_repeated_lines(spark, scratch):
     from lexiscope.operators.catalog import catalog_labels
 
     catalog = catalog_labels(catalog)
-    table = TokenTable(spark, os.path.join(scratch, "table"), buckets=4)
+    table = TokenTable(spark, os.path.join(scratch, "table"))
     table.merge(lines.where("line_no % 2 = 0"))
     table.merge(lines.where("line_no % 2 = 1"))
     table.merge(lines.where("file = 'a.txt'"))
     want = rows(token_positions(catalog, lines), "doc_id", "pos", "word")
     assert rows(table.tokens(catalog), "doc_id", "pos", "word") == want
     stored = rows(table.file_tokens(), "file", "pos", "word")
-    assert table.merge(lines)  # the same lines again: rebuilt, with the same result
+    assert table.merge(lines) == 2  # the same lines again make no version
     assert rows(table.file_tokens(), "file", "pos", "word") == stored
