@@ -6,12 +6,15 @@ parameters.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.jobs.common import Inputs
-from lexiscope.jobs.corpus_sql import with_corpus
+from lexiscope.jobs.corpus_sql import DUCKDB_WORD_PATTERN, with_corpus
 from lexiscope.operators import context as ops
+from lexiscope.operators import phrases
 from lexiscope.operators.sentiment import arc_extremes, sentiment_arc
 from lexiscope.operators.tokens import attach_documents, listed_lines, numbered_lines, numbered_tokens
 from lexiscope.session import checkpoint_root
@@ -120,3 +123,49 @@ FROM spans s JOIN lines l ON l.file = s.file AND l.line_no BETWEEN s.first_line
 GROUP BY ALL
 """
 )
+
+
+OWN_PHRASES = {"to be": 1, "not to be": -1}
+
+
+def phrase_sentiment_arc(
+    spark: SparkSession,
+    tables_dir: str,
+    lexicon: str = "bing",
+    chunk_size: int = 2000,
+    own: Mapping[str, int] = OWN_PHRASES,
+) -> DataFrame:
+    """Sentiment arcs in which entries of several words and a reader's own ones count too.
+
+    An entry inside a longer one does not count: "to be" in "not to be".
+    """
+    i = Inputs(spark, tables_dir)
+    checkpoint_root(spark)
+    added = spark.createDataFrame(list(own.items()), "word string, score int")
+    return phrases.phrase_sentiment_arc(i.tokens, i.scored(lexicon).unionByName(added), chunk_size)
+
+
+PHRASE_SENTIMENT_ARC_SQL = with_corpus(
+    """
+, entries AS (
+  SELECT list_filter(regexp_extract_all(lower(word), '""" + DUCKDB_WORD_PATTERN + """'),
+                     lambda w: regexp_matches(w, '[a-z]')) AS ws, score
+  FROM (FROM bing UNION ALL VALUES ('to be', 1), ('not to be', -1))
+), runs AS (SELECT ws, len(ws) AS n, sum(score) AS score FROM entries WHERE len(ws) > 0 GROUP BY ws),
+texts AS (SELECT doc_id, list(word ORDER BY pos) AS all_ws FROM tokens GROUP BY doc_id),
+found AS (
+  SELECT t.doc_id, t.pos, r.n, r.score FROM tokens t JOIN runs r ON r.n = 1 AND r.ws[1] = t.word
+  UNION ALL
+  SELECT t.doc_id, t.pos, r.n, r.score FROM tokens t JOIN runs r ON r.n > 1 AND r.ws[1] = t.word
+  JOIN texts x ON x.doc_id = t.doc_id WHERE x.all_ws[t.pos + 1:t.pos + r.n] = r.ws
+), counted AS (
+  SELECT * FROM found f WHERE NOT EXISTS (
+    SELECT 1 FROM found g WHERE g.n > 1 AND g.doc_id = f.doc_id AND g.n > f.n AND g.pos <= f.pos AND g.pos + g.n >= f.pos + f.n
+  )
+)
+SELECT doc_id, pos // 2000 AS chunk, sum(score)::BIGINT AS score_sum,
+       coalesce(sum(score) FILTER (WHERE n > 1), 0)::BIGINT AS phrase_sum,
+       CASE WHEN sum(score) >= 0 THEN 'positive' ELSE 'negative' END AS tone
+FROM counted GROUP BY 1, 2
+"""
+)
