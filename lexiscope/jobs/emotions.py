@@ -202,6 +202,15 @@ SELECT doc_id, other_doc_id, similarity, CAST(rank AS INTEGER) AS rank FROM rank
 )
 
 
+def emotions_by_language(emotion: DataFrame) -> DataFrame:
+    """(lang, word, emotion): the switched-on emotions of every language, once each."""
+    return (
+        emotion.where((F.col("value") > 0) & F.col("sentiment").isin(EMOTIONS))
+        .select("lang", "word", F.col("sentiment").alias("emotion"))
+        .distinct()
+    )
+
+
 def translation_emotions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emotion shares of every translated edition, by its own language's lexicon, beside its original's.
 
@@ -210,11 +219,7 @@ def translation_emotions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     i = Inputs(spark, tables_dir)
     checkpoint_root(spark)
-    emotions = (
-        i.lexicons.emotion.where((F.col("value") > 0) & F.col("sentiment").isin(EMOTIONS))
-        .select("lang", "word", F.col("sentiment").alias("emotion"))
-        .distinct()
-    )
+    emotions = emotions_by_language(i.lexicons.emotion)
     editions = ops.place_editions(i.tables.editions, i.catalog, emotions).checkpoint()
     write_quarantine(spark, editions.where(F.col("reason").isNotNull()), "edition-quarantine")
     placed = editions.where(F.col("reason").isNull())
@@ -256,3 +261,10 @@ filled AS (
 SELECT *, n / nullif(sum(n) OVER (PARTITION BY edition_id), 0) AS share FROM filled
 """
 )
+
+
+def emotion_gap_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether books by women and by men differ in each emotion by more than chance."""
+    i = Inputs(spark, tables_dir)
+    shares = ops.emotion_shares(ops.emotion_profile(i.words, i.emotions))
+    return ops.emotion_gap_by_gender(shares, i.catalog)

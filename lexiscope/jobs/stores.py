@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from lexiscope.jobs.common import Inputs
 from lexiscope.jobs.corpus_sql import with_corpus
 from lexiscope.operators.catalog import catalog_text_join
-from lexiscope.session import work_path
+from lexiscope.operators.names import nearest_names
+from lexiscope.operators.tokens import listed_lines
+from lexiscope.plans.joins import small_side
+from lexiscope.plans.merge import TokenTable
+from lexiscope.session import checkpoint_root, work_path
 from lexiscope.sources.stores import (
     read_catalog,
     read_token_store,
@@ -73,3 +77,30 @@ SELECT c.doc_id, c.file, t.n_tokens, c.file NOT IN (SELECT file FROM corpus_line
 FROM catalog c JOIN token_counts t USING (doc_id)
 """
 )
+
+
+def lost_book_recovery(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Listed books without a corpus file, and the unlisted file that is theirs but for a typing error.
+
+    The files found are merged into the token table in ``store_dir`` under the
+    listed names, so that their tokens are read like those of any other book.  A
+    table without any version is filled with the listed books first.
+    """
+    i = Inputs(spark, tables_dir)
+    checkpoint_root(spark)
+    table = TokenTable(spark, store_dir or work_path(spark, "token-table"))
+    if table.versions.latest() == 0:
+        table.merge(listed_lines(i.catalog, i.corpus_lines))
+    delivered = i.corpus_lines.select(F.col("file").alias("name")).distinct().checkpoint()
+    listed = i.catalog.select(F.col("file").alias("name"))
+    lost = i.catalog.join(delivered.select(F.col("name").alias("file")), "file", "left_anti").select("doc_id", "file")
+    found = nearest_names(lost.select(F.col("file").alias("name")), delivered.join(listed, "name", "left_anti"))
+    found = found.select(F.col("name").alias("file"), F.col("nearest").alias("corpus_file"), "edits").checkpoint()
+    texts = i.corpus_lines.withColumnRenamed("file", "corpus_file").join(small_side(found), "corpus_file")
+    table.merge(texts.select("file", "line_no", "text"))
+    counts = table.index().groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
+    n_tokens = F.when(F.col("corpus_file").isNotNull(), F.coalesce("n_tokens", F.lit(0))).cast("long")
+    return (
+        lost.join(found, "file", "left").join(counts, "file", "left")
+        .select("doc_id", "file", "corpus_file", "edits", n_tokens.alias("n_tokens"))
+    )

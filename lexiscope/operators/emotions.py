@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscope.functions.text import EMOTIONS, emotion_label
+from lexiscope.plans.bootstrap import resampled_means
 from lexiscope.plans.joins import small_side
 
 
@@ -153,3 +154,36 @@ def translation_emotions(
         F.when(F.col("total") > 0, F.col("n") / F.col("total")).alias("share"),
         F.when(F.col("_felt"), F.coalesce("original_share", F.lit(0.0))).alias("original_share"),
     )
+
+
+def emotion_gap_by_gender(shares: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(emotion, female_share, male_share, gap, low, high): mean shares by author gender and their difference.
+
+    ``low`` and ``high`` hold 95% of the differences that arise when authors are
+    drawn at random, each with all of their documents.  Figures of a gender
+    without documents are null, and so is the difference.
+    """
+    own = F.when(F.col("author").isNull(), F.concat(F.lit("document "), "doc_id"))
+    listed = catalog.where(F.col("gender_label").isNotNull()).select(
+        "doc_id", F.col("gender_label").alias("side"),
+        F.coalesce(own, F.concat(F.lit("author "), "author")).alias("cluster"),
+    )
+    wide = shares.groupBy("doc_id").pivot("emotion", EMOTIONS).agg(F.max("share")).na.fill(0.0)
+    means = resampled_means(wide.join(listed, "doc_id").checkpoint(), EMOTIONS)
+    each = means.select("side", "replicate", F.explode(F.create_map(
+        *(x for e in EMOTIONS for x in (F.lit(e), F.col(e)))
+    )).alias("emotion", "share"))
+    female, male = (F.max(F.when(F.col("side") == side, F.col("share"))) for side in ("female", "male"))
+    gaps = each.groupBy("emotion", "replicate").agg(female.alias("female"), male.alias("male")).withColumn(
+        "gap", F.col("female") - F.col("male")
+    )
+    seen = lambda name: F.max(F.when(F.col("replicate") < 0, F.col(name)))
+    ends = F.percentile(F.when(F.col("replicate") >= 0, F.col("gap")), F.array(F.lit(0.025), F.lit(0.975)))
+    found = gaps.groupBy("emotion").agg(
+        seen("female").alias("female_share"), seen("male").alias("male_share"), seen("gap").alias("gap"),
+        ends.alias("ends"),
+    )
+    every = catalog.sparkSession.createDataFrame([(e,) for e in EMOTIONS], "emotion string")
+    return every.join(found, "emotion", "left").select(
+        "emotion", "female_share", "male_share", "gap", F.col("ends")[0].alias("low"), F.col("ends")[1].alias("high")
+    )
