@@ -27,10 +27,12 @@ BLOCK_CLUSTERS = 512
 UNIT = 2.0**-36
 
 
-def cluster_draws(size: int, block: int, replicates: int, seed: int) -> np.ndarray:
+def cluster_draws(
+    size: int, block: int, replicates: int, seed: int, block_clusters: int = BLOCK_CLUSTERS
+) -> np.ndarray:
     """How often each cluster of a block is drawn in each replicate, when ``size`` of ``size`` are drawn."""
-    sizes = np.full(-(-size // BLOCK_CLUSTERS), BLOCK_CLUSTERS)
-    sizes[-1] = size - BLOCK_CLUSTERS * (len(sizes) - 1)
+    sizes = np.full(-(-size // block_clusters), block_clusters)
+    sizes[-1] = size - block_clusters * (len(sizes) - 1)
     per_block = np.random.default_rng([seed]).multinomial(size, sizes / size, replicates)[:, block]
     own = np.random.default_rng([seed, block])
     return own.multinomial(per_block, np.full(sizes[block], 1 / sizes[block]))
