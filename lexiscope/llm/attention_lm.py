@@ -2,7 +2,9 @@
 
 Every subword is a class of its own, numbered by frequency.  One layer of masked
 self-attention and a feed-forward step predict the next class, first its group
-and then the class within the group.  Long texts are read in overlapping windows: the overlap only gives context, so that
+and then the class within the group, and whether it ends its word.  So "end" and
+the start of "endless" are different events, and all that can follow adds up to 1.
+A text is given as codes: twice the class, plus 1 at the end of a word.  Long texts are read in overlapping windows: the overlap only gives context, so that
 every subword is scored exactly once.
 """
 
@@ -26,19 +28,25 @@ GROUP = 256
 
 
 class Subwords(NamedTuple):
-    """The class of each subword id, and the log share of each class in the corpus."""
+    """The class of each subword id; for each class, its log share in the corpus and the log odds of ending a word."""
 
     class_of: np.ndarray
     log_class: np.ndarray
+    end_odds: np.ndarray
 
 
-def subword_classes(counts: np.ndarray) -> Subwords:
-    """Classes from the count of every id, the most frequent first."""
+def subword_classes(counts: np.ndarray, ends: np.ndarray | None = None) -> Subwords:
+    """Classes from the count of every id, the most frequent first.
+
+    ``ends`` says how often each id ended a word; by default, half of the time.
+    """
+    ends = counts / 2 if ends is None else ends
     order = np.argsort(-counts, kind="stable")
     class_of = np.empty(len(counts), np.int64)
     class_of[order] = np.arange(len(counts))
     smoothed = counts[order] + 0.1
-    return Subwords(class_of, np.log(smoothed / smoothed.sum()))
+    odds = np.log((ends[order] + 0.1) / (counts[order] - ends[order] + 0.1))
+    return Subwords(class_of, np.log(smoothed / smoothed.sum()), odds)
 
 
 def windows(length: int) -> np.ndarray:
@@ -102,7 +110,9 @@ class Adam:
 class AttentionModel:
     """Weights by name; all arrays are in single precision."""
 
-    def __init__(self, log_class: np.ndarray, seed: int = 5):
+    def __init__(self, log_class: np.ndarray, end_odds: np.ndarray | None = None, seed: int = 5):
+        end_odds = np.zeros(len(log_class)) if end_odds is None else end_odds
+        end_odds = np.pad(end_odds, (0, -len(end_odds) % GROUP))
         # Classes that never occur fill up the last group.
         log_class = np.pad(log_class, (0, -len(log_class) % GROUP), constant_values=-30)
         draw, classes = np.random.default_rng(seed), len(log_class)
@@ -115,6 +125,8 @@ class AttentionModel:
         self.weights["bias"] = log_class.astype(np.float32)
         mass = np.exp(log_class).reshape(-1, GROUP).sum(1)
         self.weights["group_bias"] = np.log(mass).astype(np.float32)
+        self.weights["end_bias"] = end_odds.astype(np.float32)
+        self.weights["end"] = np.zeros(WIDTH, np.float32)
         self.start = classes  # stands before the first subword
         self.mask = np.tril(np.full((WINDOW, WINDOW), -1e9, np.float32), -1)  # keys by queries
 
@@ -137,24 +149,27 @@ class AttentionModel:
     def log_probabilities(
         self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray | None = None
     ) -> np.ndarray:
-        """Natural log probability of the targets where ``counts`` is true (or of all), in order.
+        """Natural log probability of the target codes where ``counts`` is true (or of all), in order.
 
         A class's probability is that of its group times its own within the
         group, so only the logits of one group are needed.
         """
         counts = np.ones(targets.shape, bool) if counts is None else counts
         w, s = self.weights, self._attend(inputs)
-        y, t = self._feed(s["x"][counts], s["c"][counts])[2], targets[counts]
+        y, code = self._feed(s["x"][counts], s["c"][counts])[2], targets[counts]
+        t = code // 2
         found = log_share(w["group"].T @ y.T + w["group_bias"][:, None], t // GROUP)
         for own, rows in by_group(t):
             found[rows] += log_share(w["out"][own] @ y[rows].T + w["bias"][own, None], t[rows] % GROUP)
-        return found
+        odds = y @ w["end"] + w["end_bias"][t]
+        return found - np.logaddexp(0, np.where(code % 2, -odds, odds))
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean loss for each weight."""
         w, s = self.weights, self._attend(inputs)
         h, r, y = self._feed(flat(s["x"]), flat(s["c"]))
-        t, at = targets.ravel(), np.arange(targets.size)
+        code, at = targets.ravel(), np.arange(targets.size)
+        t = code // 2
         groups = softmax(y @ w["group"] + w["group_bias"], -1)
         groups[at, t // GROUP] -= 1
         groups /= t.size
@@ -167,6 +182,10 @@ class AttentionModel:
             p /= t.size
             g["out"][own], g["bias"][own] = p.T @ y[rows], p.sum(0)
             dy[rows] += p @ w["out"][own]
+        wrong = (1 / (1 + np.exp(-(y @ w["end"] + w["end_bias"][t]))) - code % 2).astype(np.float32) / t.size
+        g["end"] = wrong @ y
+        g["end_bias"] = np.bincount(t, wrong, len(w["end_bias"])).astype(np.float32)
+        dy += wrong[:, None] * w["end"]
         dr = (dy @ w["down"].T) * (r > 0)
         g["down"], g["up"] = r.T @ dy, h.T @ dr
         dh = dy + dr @ w["up"].T
@@ -183,14 +202,14 @@ class AttentionModel:
         np.add.at(g["embed"], inputs.ravel(), flat(dx))
         return g
 
-    def _cut(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs and targets of a text's windows, and which targets count where."""
-        at = windows(len(classes))[:, None] + np.arange(WINDOW)
-        counts = at < len(classes)
+    def _cut(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Input classes and target codes of a text's windows, and which targets count where."""
+        at = windows(len(codes))[:, None] + np.arange(WINDOW)
+        counts = at < len(codes)
         counts[1:, :OVERLAP] = False
-        before = np.concatenate(([self.start], classes[:-1]))
-        at = np.minimum(at, len(classes) - 1)
-        return before[at], classes[at], counts
+        before = np.concatenate(([self.start], codes[:-1] // 2))
+        at = np.minimum(at, len(codes) - 1)
+        return before[at], codes[at], counts
 
     def fit(self, texts: Iterable[np.ndarray], steps: int = STEPS, seed: int = 3) -> int:
         """Adam over random windows of the texts; gives the number of windows drawn from.
@@ -258,7 +277,7 @@ class AttentionModel:
             self.weights[name] = new.reshape(old.shape).astype(np.float32)
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Natural log probability of every class of all texts, one after the other."""
+        """Natural log probability of every code of all texts, one after the other."""
         cut = [self._cut(t) for t in texts]
         inputs, targets, counts = (np.concatenate([c[k] for c in cut]) for k in range(3))
         parts = [slice(at, at + WINDOWS_AT_ONCE) for at in range(0, len(inputs), WINDOWS_AT_ONCE)]

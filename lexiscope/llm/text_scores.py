@@ -23,13 +23,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexiscope.llm.attention_lm import AttentionModel, subword_classes
+from lexiscope.llm.attention_lm import AttentionModel, Subwords, subword_classes
 from lexiscope.llm.subwords import WordIds
 from lexiscope.llm.texts import spread, stored, words
 
 SMOOTHING = 0.1
-END_ID = 0
-END = END_ID.to_bytes(4, "little")
 # Words whose counts are sent to every task.
 FREQUENT_WORDS = 100_000
 # Expected number of texts that the attention model meets before it reads all of them.
@@ -69,24 +67,41 @@ def word_counts(texts: DataFrame) -> DataFrame:
     )
 
 
-def subword_counts(counts: DataFrame, tokenizer: str, ends: int) -> np.ndarray:
-    """How often each subword id occurs in texts with these word counts and so many ends."""
+def subword_counts(counts: DataFrame, tokenizer: str, ends: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each subword id occurs in texts with these word counts, and how often it ends a word.
+
+    The end of a text, which occurs ``ends`` times, is one more id after those of the tokenizer.
+    """
 
     def split(frames):
         ids_of = WordIds(tokenizer)
         for frame in frames:
-            if len(frame):
-                own = [np.frombuffer(i, "<u4") for i in ids_of.of_words([w.encode() for w in frame.word])]
-                n = np.bincount(np.concatenate(own), np.repeat(frame.n, [len(i) for i in own]))
-                yield pd.DataFrame({"id": np.flatnonzero(n), "n": n[n > 0].astype(np.int64)})
-
-    found = counts.mapInPandas(split, "id long, n long").groupBy("id").agg(F.sum("n")).collect()
+            own = [np.frombuffer(i, "<u4") for i in ids_of.of_words([w.encode() for w in frame.word])]
+            own, times = zip(*((i, n) for i, n in zip(own, frame.n) if len(i))) if any(map(len, own)) else ([], [])
+            if own:
+                n = np.bincount(np.concatenate(own), np.repeat(times, [len(i) for i in own]))
+                last = np.bincount([i[-1] for i in own], times, len(n))
+                at = np.flatnonzero(n)
+                yield pd.DataFrame({"id": at, "n": n[at].astype(np.int64), "last": last[at].astype(np.int64)})
+
+    found = counts.mapInPandas(split, "id long, n long, last long").groupBy("id").agg(F.sum("n"), F.sum("last"))
     size = WordIds(tokenizer).tokenizer.get_vocab_size()
-    result = np.zeros(size)
-    for subword, n in found:  # at most one row for each id of the tokenizer
-        result[subword] = n
-    result[END_ID] += ends
-    return result
+    result = np.zeros((2, size + 1))
+    for subword, *n in found.collect():  # at most one row for each id of the tokenizer
+        result[:, subword] = n
+    result[:, size] = ends
+    return result[0], result[1]
+
+
+def text_codes(words_ids: list[bytes], subwords: Subwords) -> np.ndarray:
+    """Codes of a text for the attention model, from the ids of each of its words; the end of the text comes last."""
+    ids = np.frombuffer(b"".join(words_ids), "<u4")
+    codes = np.empty(len(ids) + 1, np.int64)
+    codes[:-1] = 2 * subwords.class_of[ids]
+    codes[-1] = 2 * subwords.class_of[-1] + 1
+    last = np.cumsum([len(i) // 4 for i in words_ids if i], dtype=np.int64) - 1
+    codes[last] += 1
+    return codes
 
 
 def averaged(
@@ -120,7 +135,7 @@ def averaged(
 
 
 def train(
-    model: AttentionModel, training: DataFrame, texts: int, n_words: int, class_of: np.ndarray, tokenizer: str
+    model: AttentionModel, training: DataFrame, texts: int, n_words: int, subwords: Subwords, tokenizer: str
 ) -> None:
     """Trains on some texts in one task, then on all ``texts`` texts in as many tasks as they need."""
 
@@ -128,10 +143,8 @@ def train(
         ids_of = WordIds(tokenizer)
         for frame in frames:
             for at in range(0, len(frame), TEXTS_SHUFFLED):
-                yield [
-                    class_of[np.frombuffer(b"".join(ids_of.of_words(lowered(t))) + END, "<u4")]
-                    for t in frame.text[at : at + TEXTS_SHUFFLED]
-                ]
+                own = frame.text[at : at + TEXTS_SHUFFLED]
+                yield [text_codes(ids_of.of_words(lowered(t)), subwords) for t in own]
 
     first = training.where(spread(F.col("doc_id"), min(1.0, FIRST_TEXTS / max(1, texts))))
     first = first.select("doc_id", "text").repartition(1).sortWithinPartitions("doc_id", "text")
@@ -163,18 +176,17 @@ def text_scores(docs: DataFrame, held_out: Column, tokenizer: str) -> DataFrame:
     frequent = {
         r.word.encode(): log_share(r.n) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
     }
-    subwords = subword_classes(subword_counts(counts, tokenizer, texts))
+    subwords = subword_classes(*subword_counts(counts, tokenizer, texts))
 
-    model = AttentionModel(subwords.log_class)
-    train(model, training, texts, total, subwords.class_of, tokenizer)
+    model = AttentionModel(subwords.log_class, subwords.end_odds)
+    train(model, training, texts, total, subwords, tokenizer)
     end = log_share(texts)
 
     def spelled(ids: list[list[bytes]]) -> np.ndarray:
         """Log10 probability that the attention model gives each word, ends included."""
-        texts = [np.frombuffer(b"".join(own), "<u4") for own in ids]
-        each = model.score([subwords.class_of[t] for t in texts])
+        each = model.score([text_codes(own, subwords) for own in ids])
         sums = np.concatenate(([0.0], np.cumsum(each, dtype=np.float64))) / math.log(10)
-        return np.diff(sums[np.cumsum([0, *(len(i) // 4 for own in ids for i in own)])])
+        return np.diff(sums[np.cumsum([0, *(n for own in ids for n in (*(len(i) // 4 for i in own), 1))])])
 
     def scored(frames):
         ids_of = WordIds(tokenizer)
@@ -182,7 +194,7 @@ def text_scores(docs: DataFrame, held_out: Column, tokenizer: str) -> DataFrame:
             for at in range(0, len(frame), TEXTS_AT_ONCE):
                 part = frame[at : at + TEXTS_AT_ONCE]
                 tokens = [lowered(t) for t in part.text]
-                model_says = spelled([[*ids_of.of_words(own), END] for own in tokens])
+                model_says = spelled([ids_of.of_words(own) for own in tokens])
                 rows, done = [], 0
                 for own in tokens:
                     says = model_says[done : done + len(own) + 1]

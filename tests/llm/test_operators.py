@@ -5,10 +5,12 @@ All texts, labels, addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -129,7 +131,8 @@ def test_luhn():
 def test_attention_gradients_and_single_scoring():
     model = attention_lm.AttentionModel(np.log(np.full(8, 1 / 8)))
     draw = np.random.default_rng(0)
-    inputs, targets = draw.integers(8, size=(2, 2, attention_lm.WINDOW))
+    inputs = draw.integers(8, size=(2, attention_lm.WINDOW))
+    targets = draw.integers(16, size=inputs.shape)
     gradients = model.gradients(inputs, targets)
     model.weights = {k: w.astype(np.float64) for k, w in model.weights.items()}
     for name, weight in model.weights.items():
@@ -143,9 +146,19 @@ def test_attention_gradients_and_single_scoring():
     assert len(model.score([draw.integers(8, size=n) for n in sizes])) == sum(sizes)
 
 
+def test_probabilities_of_all_that_can_follow_add_up_to_one():
+    """Eight subwords, each inside or at the end of a word."""
+    kinds = attention_lm.subword_classes(np.arange(8, 0, -1), np.array([8, 0, 3, 2, 1, 0, 2, 0]))
+    model = attention_lm.AttentionModel(kinds.log_class, kinds.end_odds)
+    model.fit([np.random.default_rng(1).integers(16, size=400)], steps=20)
+    past = [5, 12, 3]
+    follows = model.score([np.array([*past, code]) for code in range(16)]).reshape(16, 4)[:, -1]
+    assert np.exp(follows).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_attention_learns_a_pattern():
     model = attention_lm.AttentionModel(np.log(np.full(5, 0.2)))
-    text = np.tile([1, 2, 3, 1, 4], 200)
+    text = np.tile([2, 5, 6, 2, 9], 200)
     before = model.score([text]).mean()
     model.fit([text] * 3, steps=150)
     assert model.score([text]).mean() > before / 4
@@ -156,7 +169,7 @@ def test_attention_tells_rare_subwords_apart():
     assert sorted(kinds.class_of) == list(range(700))
     rare = kinds.class_of[[600, 650]]
     model = attention_lm.AttentionModel(kinds.log_class)
-    text = np.tile(rare, 300)
+    text = np.tile(2 * rare + 1, 300)
     model.fit([text], steps=100)
     assert model.score([text]).mean() > -0.5
 
@@ -167,12 +180,28 @@ def test_attention_learns_from_texts_outside_the_first_ones(spark, word_tokenize
     rows = [(k, "the cat and the dog " * 100) for k in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     counts = text_scores.word_counts(docs)
-    kinds = attention_lm.subword_classes(text_scores.subword_counts(counts, word_tokenizer, 400))
-    model = attention_lm.AttentionModel(kinds.log_class)
-    ids = np.frombuffer(subwords.WordIds(word_tokenizer)(" the cat and the dog" * 20), "<u4")
-    before = model.score([kinds.class_of[ids]]).mean()
-    text_scores.train(model, docs, 400, 200_000, kinds.class_of, word_tokenizer)
-    assert model.score([kinds.class_of[ids]]).mean() > before / 4
+    kinds = attention_lm.subword_classes(*text_scores.subword_counts(counts, word_tokenizer, 400))
+    model = attention_lm.AttentionModel(kinds.log_class, kinds.end_odds)
+    own = subwords.WordIds(word_tokenizer).of_words(b" the cat and the dog".split() * 20)
+    codes = text_scores.text_codes(own, kinds)
+    before = model.score([codes]).mean()
+    text_scores.train(model, docs, 400, 200_000, kinds, word_tokenizer)
+    assert model.score([codes]).mean() > before / 4
+
+
+def test_base_scores_equal_plain_counting(spark, word_tokenizer):
+    rng = random.Random(2)
+    own = [" ".join(rng.choice(["End", "end.", "the", "x", "Ünï"]) for _ in range(rng.randrange(9))) for _ in range(12)]
+    rows = [(k, text, k % 3 == 0) for k, text in enumerate([*own, "never seen", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, apart boolean")
+    tokens = lambda text: [*re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split(), None]
+    times = Counter(token for _, text, apart in rows if not apart for token in tokens(text))
+    n, kinds = sum(times.values()), len(times)
+    share = lambda token: math.log10((times[token] + 0.1) / (n + 0.1 * (kinds + 1)))
+    for r in text_scores.text_scores(docs, F.col("apart"), word_tokenizer).collect():
+        found = tokens(rows[r.doc_id][1])
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(found), sum(t in times for t in found), n)
+        assert r.base_score == pytest.approx(sum(map(share, found)))
 
 
 def test_text_scores_of_odd_texts(odd, none, word_tokenizer):
