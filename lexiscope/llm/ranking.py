@@ -18,13 +18,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexiscope.llm.texts import spread, surface
+from lexiscope.llm.texts import spread, stored, surface
 
 # Expected number of labelled texts that the weights are learned from, and the pairs drawn.
 TRAINING_TEXTS = 6000
 TRAINING_PAIRS = 60_000
 # The score at which a text's strength equals the quantile that separates good from bad.
 THRESHOLD = 0.3
+# The quantile's rank is at most one in this many labelled texts off.
+QUANTILE_ACCURACY = 100_000
 
 
 def features(text: str | None) -> list[float]:
@@ -73,10 +75,39 @@ def fit(rows: np.ndarray, good: np.ndarray, pairs: int = TRAINING_PAIRS, steps:
     return model._replace(cut=float(np.quantile(model.of(rows), 1 - good.mean())))
 
 
+def strength(text: Column, model: Strength) -> Column:
+    """Strength of each text; a null text is measured like an empty one."""
+
+    @F.pandas_udf("double")
+    def measure(texts: pd.Series) -> pd.Series:
+        if not len(texts):
+            return pd.Series([], dtype="float64")
+        return pd.Series(model.of(np.array([features(t) for t in texts])))
+
+    return measure(text)
+
+
+def with_cut(model: Strength, docs: DataFrame, labels: DataFrame) -> Strength:
+    """``model`` with the cut taken from all labelled texts.
+
+    It lies half-way between the weakest of the upper texts and the strongest of
+    the lower ones, where the lower ones are as many as are labelled bad.  The cut
+    stays as it is where no text, or only one kind of text, is labelled.
+    """
+    strengths = docs.select("doc_id", strength(F.col("text"), model).alias("strength"))
+    known = stored(strengths.join(labels.select("doc_id", "quality"), "doc_id"), "strengths")
+    bad = known.agg(F.avg((F.col("quality") != 1).cast("int"))).first()[0]
+    if not bad or bad == 1:
+        return model
+    lower = known.agg(F.percentile_approx("strength", F.lit(bad), F.lit(QUANTILE_ACCURACY))).first()[0]
+    upper = known.where(F.col("strength") > lower).agg(F.min("strength")).first()[0]
+    return model._replace(cut=lower if upper is None else (lower + upper) / 2)
+
+
 def learn_strength(
     docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS
 ) -> Strength:
-    """Fits on a bounded spread of the labelled texts.
+    """Fits the weights on a bounded spread of the labelled texts, and the cut on all of them.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); null qualities are ignored.
     """
@@ -94,7 +125,8 @@ def learn_strength(
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = sample.select("text", "quality").mapInPandas(described, "good boolean, x array<double>")
     rows = sorted(rows.collect())
-    return fit(np.array([r.x for r in rows]), np.array([r.good for r in rows], bool))
+    model = fit(np.array([r.x for r in rows]), np.array([r.good for r in rows], bool))
+    return with_cut(model, docs, known)
 
 
 def quality_score(text: Column, model: Strength) -> Column:
