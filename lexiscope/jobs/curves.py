@@ -1,10 +1,13 @@
-"""Jobs on the course of whole books: turning points, and translations beside their originals.
+"""Jobs on the course of whole books: arcs at any scale, turning points, and translations beside their originals.
 
-The ``*_SQL`` constant is a DuckDB query stating the expected result for the default parameters.
+The ``*_SQL`` constants are DuckDB queries stating the expected result for the default parameters.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +16,50 @@ from lexiscope.jobs.common import Inputs
 from lexiscope.jobs.corpus_sql import with_corpus
 from lexiscope.jobs.emotions import emotions_by_language
 from lexiscope.operators import curves as ops
+from lexiscope.operators import running_sums
 from lexiscope.operators.emotions import place_editions
+from lexiscope.operators.lexicons import tagged_lexicons
 from lexiscope.operators.tokens import attach_documents, listed_lines, numbered_lines
 from lexiscope.plans.joins import small_side
-from lexiscope.session import checkpoint_root
+from lexiscope.session import checkpoint_root, work_path
+
+
+def arc_at_any_scale(
+    spark: SparkSession,
+    tables_dir: str,
+    lexicon: str = "bing",
+    chunk_sizes: Iterable[int] = (1, 7, 500, 2000),
+    sums_dir: str | None = None,
+) -> DataFrame:
+    """Every document's sentiment arc at each of several chunk sizes, at least one.
+
+    Reads the running sums in ``sums_dir``, and no tokens; without a folder, the
+    corpus is tokenized first and its running sums are stored for all lexicons.
+    """
+    i = Inputs(spark, tables_dir)
+    path = sums_dir or work_path(spark, "running-sums")
+    if sums_dir is None:
+        numbered = numbered_lines(listed_lines(i.catalog, i.corpus_lines))
+        running_sums.write_running_sums(running_sums.running_sums(numbered, tagged_lexicons(i.lexicons)), path)
+    sums = running_sums.read_running_sums(spark, path, lexicon)
+    arcs = [
+        running_sums.arc_from_sums(sums, size).withColumn("chunk_size", F.lit(size))
+        for size in dict.fromkeys(chunk_sizes)
+    ]
+    found = attach_documents(reduce(DataFrame.unionByName, arcs), i.catalog)
+    return found.select("chunk_size", "doc_id", "chunk", "score_sum", "tone")
+
+
+ARC_AT_ANY_SCALE_SQL = with_corpus(
+    """
+, sizes AS (SELECT unnest([1, 7, 500, 2000])::INTEGER AS chunk_size),
+arcs AS (
+  SELECT chunk_size, t.doc_id, t.pos // chunk_size AS chunk, sum(b.score)::BIGINT AS score_sum
+  FROM tokens t JOIN bing b USING (word) CROSS JOIN sizes GROUP BY ALL
+)
+SELECT *, CASE WHEN score_sum >= 0 THEN 'positive' ELSE 'negative' END AS tone FROM arcs
+"""
+)
 
 
 def arc_turning_points(
