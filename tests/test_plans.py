@@ -35,3 +35,13 @@ def test_large_lookup_falls_back_to_sort_merge(spark):
     large = plan_text(tokens.join(small_side(lookup, limit=10), "k"))
     assert "BroadcastHashJoin" in small
     assert "SortMergeJoin" in large and "BroadcastHashJoin" not in large
+
+
+def test_wide_lookup_falls_back_to_sort_merge(spark, monkeypatch):
+    from lexiscope.plans import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_TEXT_LIMIT", 1000)
+    tokens = spark.range(1000)
+    wide = spark.range(2).selectExpr("id", "repeat('x', 600) AS text")
+    assert "BroadcastHashJoin" in plan_text(tokens.join(joins.small_side(wide.drop("text")), "id"))
+    assert "BroadcastHashJoin" not in plan_text(tokens.join(joins.small_side(wide), "id"))
