@@ -13,39 +13,40 @@ plan therefore works on *distinct* vectors:
    its k+1 smallest document ids (a ``row_number() <= k+1`` filter, which
    Spark limits within each task before the shuffle), because no document
    needs more partners than that from any one group.
-2. Distinct vectors are put in one global order by a projection onto a fixed
-   unit direction, numbered with the skew-safe running count.
-3. Each vector is compared with the vectors within ``w`` places of it in that
-   order (an equi-join on blocks of ``w`` places), and its best k candidate
-   documents are kept.
-4. A vector outside the band differs in projection by at least ``d``, so its
-   similarity is at most ``1 - d*d/2``.  When that bound is below the k-th
-   best similarity found, the answer is exact; other vectors repeat step 3
-   with a wider band until they are certified or the band covers everything.
+2. Distinct vectors are put in small cells: a k-d tree, built from a bounded
+   sample of their directions, halves the space again and again.  Every cell
+   then gets the box that holds all of its vectors.
+3. Each vector is compared with those in its own cell, which gives a first k-th
+   best similarity.
+4. Two directions with similarity ``s`` lie ``sqrt(2 - 2 * s)`` apart.  So only
+   cells whose box is at least that near can hold a better partner, and the
+   vector is compared with all vectors in them.  No other cell can matter.
 5. Each document merges the partners of its own group with the cross-group
    answer of its vector.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscope.functions.text import EMOTIONS
-from lexiscope.plans.sequence import exclusive_running_sum, ranged
 from lexiscope.session import checkpoint_root
 
-# Weights of the ordering direction: square roots of the first eight primes,
-# chosen so that permutations of one vector get different projections.
-_DIRECTION = [math.sqrt(p) for p in (2, 3, 5, 7, 11, 13, 17, 19)]
-_NORM = math.sqrt(sum(x * x for x in _DIRECTION))
-DIRECTION = [x / _NORM for x in _DIRECTION]
+# Expected number of vectors that the tree is built from, and of vectors in a cell while the sample is large enough.
+SAMPLED_VECTORS = 100_000
+CELL_VECTORS = 64
+# Fewest sampled vectors in a cell.
+LEAST_SAMPLED = 8
 
-# Margin against rounding when comparing the bound with a found similarity.
+# Margin against rounding when comparing a distance with a found similarity.
 _MARGIN = 1e-9
 
+# A cut of the space as (axis, value, tree below the value, tree from it on); None for a cell.
+Tree = tuple[int, float, "Tree", "Tree"] | None
+
 
 def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
@@ -70,12 +71,96 @@ def profile_vectors(profile: DataFrame) -> DataFrame:
     return wide.select("doc_id", vec.alias("vec"))
 
 
-def similar_documents(profile: DataFrame, k: int = 5, start_width: int = 32) -> DataFrame:
+def _directions(vectors: pd.Series) -> np.ndarray:
+    points = np.array(vectors.tolist(), float).reshape(-1, len(EMOTIONS))
+    return points / np.sqrt((points**2).sum(1, keepdims=True))
+
+
+def space_tree(points: np.ndarray, size: int) -> Tree:
+    """Halves ``points`` along the axis where they spread most, until at most ``size`` are left."""
+    spread = np.ptp(points, axis=0) if len(points) > size else np.zeros(1)
+    if not spread.max():
+        return None
+    axis = int(spread.argmax())
+    values = points[:, axis]
+    cut = np.median(values)
+    if cut == values.min():
+        cut = values[values > cut].min()
+    low = values < cut
+    return axis, float(cut), space_tree(points[low], size), space_tree(points[~low], size)
+
+
+def cells_of(tree: Tree, points: np.ndarray) -> np.ndarray:
+    """Number of the cell that each point falls into."""
+    cells = np.ones(len(points), np.int64)
+
+    def place(part: Tree, rows: np.ndarray) -> None:
+        if part is not None and len(rows):
+            axis, cut, below, above = part
+            low = points[rows, axis] < cut
+            cells[rows] = 2 * cells[rows] + ~low
+            place(below, rows[low])
+            place(above, rows[~low])
+
+    place(tree, np.arange(len(points)))
+    return cells
+
+
+def _in_cells(vectors: DataFrame, cell_size: int) -> DataFrame:
+    """``vectors`` (gid, vec, ...) with the ``cell`` of each."""
+    share = min(1.0, SAMPLED_VECTORS / max(1, vectors.count()))
+    sampled = vectors.where(F.pmod(F.xxhash64("gid"), F.lit(1 << 30)) < share * (1 << 30))
+    sample = _directions(pd.Series([r.vec for r in sampled.select("vec").collect()], dtype=object))
+    tree = space_tree(sample, max(LEAST_SAMPLED, round(cell_size * share)))
+
+    @F.pandas_udf("long")
+    def cell(vec: pd.Series) -> pd.Series:
+        return pd.Series(cells_of(tree, _directions(vec)))
+
+    return vectors.withColumn("cell", cell("vec"))
+
+
+def _other_cells(placed: DataFrame) -> Column:
+    """Cells, without a vector's own, that can hold one at least as similar as ``s_k``."""
+    x = [F.col("vec")[i] / F.sqrt(_dot(F.col("vec"), F.col("vec"))) for i in range(len(EMOTIONS))]
+    boxes = placed.groupBy("cell").agg(
+        F.array(*map(F.min, x)).alias("low"), F.array(*map(F.max, x)).alias("high")
+    ).collect()  # one row for each cell of the tree, which the sample bounds
+    names = np.array([r.cell for r in boxes], np.int64)
+    low, high = (np.array([r[side] for r in boxes], float).reshape(-1, len(EMOTIONS)) for side in ("low", "high"))
+
+    @F.pandas_udf("array<long>")
+    def near(vec: pd.Series, own: pd.Series, s_k: pd.Series) -> pd.Series:
+        found = []
+        for point, cell, similarity in zip(_directions(vec), own, s_k):
+            apart = (np.maximum(np.maximum(low - point, point - high), 0) ** 2).sum(1)
+            found.append(names[(apart <= 2 - 2 * similarity + _MARGIN) & (names != cell)])
+        return pd.Series(found, dtype=object)
+
+    return near("vec", "cell", "s_k")
+
+
+def _best_partners(asking: DataFrame, placed: DataFrame, k: int) -> DataFrame:
+    """(gid, other_doc_id, similarity): the k best documents with other vectors in the cells asked for."""
+    others = placed.select(
+        "cell", F.col("gid").alias("other"), F.col("vec").alias("other_vec"), F.slice("first_ids", 1, k).alias("ids")
+    )
+    pairs = asking.select("cell", "gid", "vec").join(others.hint("merge"), "cell").where("gid != other")
+    return _top(pairs.select(
+        "gid", F.explode("ids").alias("other_doc_id"), cosine(F.col("vec"), F.col("other_vec")).alias("similarity")
+    ), k)
+
+
+def _top(partners: DataFrame, k: int) -> DataFrame:
+    best = Window.partitionBy("gid").orderBy(F.col("similarity").desc(), "other_doc_id")
+    return partners.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k).drop("_r")
+
+
+def similar_documents(profile: DataFrame, k: int = 5, cell_size: int = CELL_VECTORS) -> DataFrame:
     """(doc_id, other_doc_id, similarity, rank) for the k most similar others."""
-    spark = profile.sparkSession
-    checkpoint_root(spark)
-    # Eight numbers per document, read by every round: materialise once so
-    # the rounds do not replay tokenizing the corpus.
+    checkpoint_root(profile.sparkSession)
+    # Eight numbers per document, read by every step: materialise once so
+    # the steps do not replay tokenizing the corpus.
     docs = profile_vectors(profile).checkpoint(eager=True)
 
     # 1. Groups of identical vectors, each with its k+1 smallest members.
@@ -89,33 +174,16 @@ def similar_documents(profile: DataFrame, k: int = 5, start_width: int = 32) ->
         .groupBy("gid")
         .agg(F.array_sort(F.collect_list("doc_id")).alias("first_ids"))
     )
-    unit_dot = sum(
-        (F.col("vec")[i] * F.lit(w) for i, w in enumerate(DIRECTION)), F.lit(0.0)
-    )
-    proj = unit_dot / F.sqrt(_dot(F.col("vec"), F.col("vec")))
-    vectors = groups.join(first, "gid", "inner").select(
-        "gid", "vec", "first_ids", proj.alias("p")
-    )
+    vectors = groups.join(first, "gid", "inner").checkpoint(eager=True)
 
-    # 2. One global order of the distinct vectors.
-    ordered = exclusive_running_sum(
-        ranged(vectors, ["p", "gid"]), [], ["p", "gid"], F.lit(1), "rank"
-    ).checkpoint(eager=True)
-    total = ordered.count()
-
-    # 3-4. Widening band search until every vector is certified.
-    certified = None
-    pending = ordered.select("gid", "rank")
-    width = max(start_width, k)
-    while True:
-        found = _band_round(ordered, pending, width, k).checkpoint(eager=True)
-        done = _certified(ordered, pending, found, width, k, total).checkpoint(eager=True)
-        part = found.join(done, "gid", "left_semi")
-        certified = part if certified is None else certified.unionByName(part)
-        pending = pending.join(done, "gid", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        width *= 4
+    # 2-4. The best partners in each vector's own cell, then in all cells near enough.
+    placed = _in_cells(vectors, cell_size).checkpoint(eager=True)
+    nearby = _best_partners(placed, placed, k).checkpoint(eager=True)
+    reached = nearby.groupBy("gid").agg(F.count("*").alias("n"), F.min("similarity").alias("s"))
+    s_k = F.when(F.col("n") >= k, F.col("s")).otherwise(-1.0)
+    asking = placed.join(reached, "gid", "left").withColumn("s_k", s_k)
+    asking = asking.select("gid", "vec", F.explode(_other_cells(placed)).alias("cell"))
+    partners = _top(nearby.unionByName(_best_partners(asking, placed, k)), k)
 
     # 5. Merge each document's own-group partners with its vector's answer.
     own = (
@@ -126,71 +194,7 @@ def similar_documents(profile: DataFrame, k: int = 5, start_width: int = 32) ->
             cosine(F.col("vec"), F.col("vec")).alias("similarity"),
         )
     )
-    cross = members.join(certified, "gid", "inner").select("doc_id", "other_doc_id", "similarity")
+    cross = members.join(partners, "gid", "inner").select("doc_id", "other_doc_id", "similarity")
     w = Window.partitionBy("doc_id").orderBy(F.col("similarity").desc(), "other_doc_id")
     both = own.unionByName(cross).withColumn("rank", F.row_number().over(w).cast("int"))
     return both.where(F.col("rank") <= k).select("doc_id", "other_doc_id", "similarity", "rank")
-
-
-def _band_round(ordered: DataFrame, pending: DataFrame, width: int, k: int) -> DataFrame:
-    """(gid, other_doc_id, similarity): best k cross-group candidates within ``width`` places."""
-    a = pending.join(ordered.select("gid", "vec", "p"), "gid", "inner")
-    a = a.select(
-        F.col("gid").alias("a_gid"),
-        F.col("rank").alias("a_rank"),
-        F.col("vec").alias("a_vec"),
-        F.col("p").alias("a_p"),
-        F.explode(
-            F.sequence(
-                F.floor(F.col("rank") / width) - 1, F.floor(F.col("rank") / width) + 1
-            )
-        ).alias("block"),
-    )
-    b = ordered.select(
-        F.col("gid").alias("b_gid"),
-        F.col("rank").alias("b_rank"),
-        F.col("vec").alias("b_vec"),
-        F.col("first_ids").alias("b_ids"),
-        F.floor(F.col("rank") / width).alias("block"),
-    )
-    pairs = a.join(b, "block", "inner").where(
-        (F.col("a_gid") != F.col("b_gid"))
-        & (F.abs(F.col("a_rank") - F.col("b_rank")) <= width)
-    )
-    cands = pairs.select(
-        "a_gid",
-        cosine(F.col("a_vec"), F.col("b_vec")).alias("similarity"),
-        F.explode(F.slice("b_ids", 1, k)).alias("other_doc_id"),
-    )
-    best = Window.partitionBy("a_gid").orderBy(F.col("similarity").desc(), "other_doc_id")
-    top = cands.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k)
-    return top.select(F.col("a_gid").alias("gid"), "other_doc_id", "similarity")
-
-
-def _certified(
-    ordered: DataFrame, pending: DataFrame, found: DataFrame, width: int, k: int, total: int
-) -> DataFrame:
-    """(gid): pending vectors whose k best candidates are proven to be the true k best."""
-    stats = found.groupBy("gid").agg(
-        F.count(F.lit(1)).alias("n_found"), F.min("similarity").alias("s_k")
-    )
-    # Projection gap to the nearest vector outside the band, on each side.
-    edges = ordered.select("rank", "p")
-    lo = edges.select((F.col("rank") + width + 1).alias("rank"), F.col("p").alias("p_lo"))
-    hi = edges.select((F.col("rank") - width - 1).alias("rank"), F.col("p").alias("p_hi"))
-    info = (
-        pending.join(ordered.select("gid", "p"), "gid", "inner")
-        .join(lo, "rank", "left")
-        .join(hi, "rank", "left")
-        .join(stats, "gid", "left")
-    )
-    gap = F.least(
-        F.coalesce(F.col("p") - F.col("p_lo"), F.lit(float("inf"))),
-        F.coalesce(F.col("p_hi") - F.col("p"), F.lit(float("inf"))),
-    )
-    everything = (F.col("rank") - width <= 0) & (F.col("rank") + width >= total - 1)
-    bound = F.lit(1.0) - gap * gap / 2
-    proven = everything | (
-        (F.coalesce(F.col("n_found"), F.lit(0)) >= k) & (bound < F.col("s_k") - _MARGIN)
-    )
-    return info.where(proven).select("gid")

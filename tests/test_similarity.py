@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+
 from lexiscope.functions.text import EMOTIONS
-from lexiscope.plans.similarity import similar_documents
+from lexiscope.plans.similarity import cells_of, similar_documents, space_tree
 
 
 def brute_force(vectors: dict[int, list[float]], k: int):
@@ -49,9 +51,17 @@ def test_matches_brute_force_with_copies_and_ties(spark):
         doc += 1
     rows = [(d, e, int(n)) for d, v in vectors.items() for e, n in zip(EMOTIONS, v) if n > 0]
     profile = spark.createDataFrame(rows, "doc_id long, emotion string, n long")
-    got = similar_documents(profile, k=5, start_width=2).collect()
-    got = sorted((r.doc_id, r.other_doc_id, round(r.similarity, 9), r.rank) for r in got)
-    assert got == brute_force(vectors, 5)
+    want = brute_force(vectors, 5)
+    for cell_size in (2, 10_000):
+        got = similar_documents(profile, k=5, cell_size=cell_size).collect()
+        assert sorted((r.doc_id, r.other_doc_id, round(r.similarity, 9), r.rank) for r in got) == want
+
+
+def test_points_fall_into_small_cells():
+    points = np.random.default_rng(1).random((3000, 8))
+    points[:1000] = points[0]  # copies cannot be told apart and share a cell
+    sizes = np.unique(cells_of(space_tree(points, 20), points), return_counts=True)[1]
+    assert sorted(sizes)[-1] >= 1000 and sorted(sizes)[-2] <= 20
 
 
 def test_fewer_documents_than_k(spark):
