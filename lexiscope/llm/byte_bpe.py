@@ -8,17 +8,21 @@ Pieces repeat a lot, so their ids are kept.  Decoding joins the bytes of the ids
 
 from __future__ import annotations
 
+import json
 import math
 from base64 import b64decode
+from collections.abc import Callable
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from itertools import chain
+from zlib import crc32
 
-import pandas as pd
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiscope.llm.texts import stored
+
 # How a text is split before merging, with \s spelled out as Unicode white space.
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -121,25 +125,90 @@ class ByteBpe:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
-_encoders: dict[int, ByteBpe] = {}
+# The same split for Spark's regular expressions.
+SPLIT_SQL = SPLIT.pattern.replace("White_Space", "IsWhite_Space")
+# Slots of the literal rank map, so that a look-up reads a few entries.
+SLOTS = 1 << 14
+BYTES = "ISO-8859-1"  # one character for each byte
+
+
+def with_ranks(ranks: Ranks, use: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """What ``use`` makes of a look-up in a literal rank map.
+
+    Byte strings are written with one character for each byte.  The map stands
+    in the plan once, however often it is looked up.
+    """
+    slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
+    for part, rank in ranks.items():
+        key = part.decode(BYTES)
+        slots[crc32(key.encode()) % SLOTS][key] = rank
+    table = F.array(F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>"))
+
+    def found(t: Column) -> Column:
+        return use(lambda x: F.try_element_at(F.get(t, (F.crc32(x.cast("binary")) % SLOTS).cast("int")), x))
+
+    return F.get(F.transform(table, found), F.lit(0))
+
+
+def merged_parts(piece: Column, rank: Callable[[Column], Column]) -> Column:
+    """The byte strings left of a piece when no two neighbours can be joined.
+
+    A fold makes one merge a step.  Beside each part stands the rank of joining it with the next.
+    """
+    chars = F.decode(piece.cast("binary"), BYTES)
+    edge = F.array(F.lit(None).cast("string"))
+    parts = F.concat(edge, F.split(chars, ""), edge)
+    joins = F.transform(parts, lambda part, k: rank(F.concat(part, F.get(parts, k + 1))))
+
+    def merge(state: Column, _: Column) -> Column:
+        p, j = state["parts"], state["joins"]
+        least = F.array_min(j)
+
+        def at(k: Column) -> Column:
+            joined = F.concat(F.get(p, k - 1), F.get(p, k))
+            around = F.array(
+                rank(F.concat(F.get(p, k - 2), joined)), rank(F.concat(joined, F.get(p, k + 1)))
+            )
+            return F.struct(
+                F.concat(F.slice(p, 1, k - 1), F.array(joined), F.slice(p, k + 2, F.size(p))).alias("parts"),
+                F.concat(F.slice(j, 1, k - 2), around, F.slice(j, k + 2, F.size(j))).alias("joins"),
+            )
+
+        first = F.array(F.array_position(j, least).cast("int"))
+        return F.when(least.isNull(), state).otherwise(F.get(F.transform(first, at), F.lit(0)))
+
+    steps = F.sequence(F.lit(1), F.length(chars))
+    folded = F.aggregate(steps, F.struct(parts.alias("parts"), joins.alias("joins")), merge)
+    return F.when(rank(chars).isNotNull(), F.array(chars)).otherwise(F.array_compact(folded["parts"]))
 
 
-def encoded(text: Column, rank_lines: str) -> Column:
-    """Struct for each text: number of ids, digest of the ids, digest of the bytes they decode to.
+def encoded(docs: DataFrame, rank_lines: str) -> DataFrame:
+    """(doc_id, number of ids, digest of the ids, digest of the bytes they decode to) for every row.
 
     A null text counts as empty.  ``rank_lines``: the content of a rank file.
     """
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        key = hash(rank_lines)
-        if key not in _encoders:
-            _encoders[key] = ByteBpe(parse_ranks(rank_lines))
-        bpe, rows = _encoders[key], []
-        for text in texts:
-            ids = bpe.encode(text)
-            digest = sha256(" ".join(map(str, ids)).encode()).hexdigest()
-            rows.append((len(ids), digest, sha256(bpe.decode(ids)).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return encode(text)
+    def word(rank: Callable[[Column], Column]) -> Column:
+        parts = F.array(merged_parts(F.col("piece"), rank))
+        return F.get(F.transform(parts, lambda p: F.struct(p.alias("parts"), F.transform(p, rank).alias("ids"))), F.lit(0))
+
+    pieces = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SPLIT_SQL), F.lit(0))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", pieces.alias("pieces"))
+    placed = rows.select("row", "doc_id", F.posexplode_outer("pieces").alias("at", "piece"))
+    distinct = rows.select(F.explode("pieces").alias("piece")).distinct()
+    merged_words = distinct.select("piece", with_ranks(parse_ranks(rank_lines), word).alias("word"))
+    parts = stored(merged_words, "merged_words").select(
+        "piece",
+        F.size("word.ids").alias("n"),
+        F.array_join("word.ids", " ").alias("ids"),
+        F.encode(F.array_join("word.parts", ""), BYTES).cast("string").alias("decoded"),
+    )
+    whole = placed.join(parts, "piece", "left").groupBy("row", "doc_id").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_tokens"),
+        F.array_sort(F.collect_list(F.struct("at", "ids", "decoded"))).alias("all"),
+    )
+    return whole.select(
+        "doc_id", "n_tokens",
+        F.sha2(F.array_join("all.ids", " "), 256).alias("ids_sha256"),
+        F.sha2(F.array_join("all.decoded", ""), 256).alias("decoded_sha256"),
+    )

@@ -99,8 +99,7 @@ def encoded_documents(
 ) -> DataFrame:
     """Byte-level BPE of every document: number and digest of its ids, and of the decoded bytes."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_RANKS)
-    found = byte_bpe.encoded(F.col("text"), subwords.read_text(path)).alias("found")
-    return table(spark, tables_dir, "documents").select("doc_id", found).select("doc_id", "found.*")
+    return byte_bpe.encoded(table(spark, tables_dir, "documents"), subwords.read_text(path))
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
