@@ -21,6 +21,8 @@ OVERLAP = 8
 WINDOWS_AT_ONCE = 256
 STEPS = 450
 WINDOWS_PER_STEP = 64
+# Windows per step when all texts are read, where steps are many.
+WINDOWS_PER_READ = 256
 # Most windows that ``fit`` draws from; further ones replace some of them at random.
 WINDOWS_HELD = 1 << 16
 # Classes per group; neighbours in frequency share a group.
@@ -260,8 +262,8 @@ class AttentionModel:
                 continue
             inputs, targets = (np.concatenate([c[k] for c in cut]) for k in range(2))
             order = draw.permutation(len(inputs))
-            for rows in np.array_split(order, max(1, round(len(order) / WINDOWS_PER_STEP))):
-                rate = 0.003 * min(1, (adam.steps + 1) / 20) / (1 + adam.steps / 200) ** 0.5
+            for rows in np.array_split(order, max(1, round(len(order) / WINDOWS_PER_READ))):
+                rate = 0.006 * min(1, (adam.steps + 1) / 20) / (1 + adam.steps / 200) ** 0.5
                 adam.step(self.gradients(inputs[rows], targets[rows]), rate)
             seen += len(order)
         return seen
