@@ -22,8 +22,9 @@ from lexiscope.llm import (
     subwords,
 )
 from lexiscope.llm.jobs import WORD_TOKENIZER
-from lexiscope.llm.texts import stored, table
+from lexiscope.llm.texts import table
 from lexiscope.plans.joins import small_side
+from lexiscope.sources.stores import stored
 
 # Closeness to the nearest language profile under which a text is in no known language.
 MIN_LANGUAGE_SCORE = 0.1
