@@ -22,14 +22,14 @@ from lexiscope.sources.stores import (
     read_catalog,
     read_token_store,
     write_catalog,
-    write_token_store,
+    write_token_lines,
 )
 
 
 def token_store_write(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Tokenize once and store (doc_id, pos, word); rerunning replaces the store."""
     target = path or work_path(spark, "token-store")
-    write_token_store(Inputs(spark, tables_dir).tokens, target)
+    write_token_lines(Inputs(spark, tables_dir).lines, target)
     return read_token_store(spark, target)
 
 
@@ -58,7 +58,7 @@ def corpus_preparation(
     root = store_dir or work_path(spark, "prepared-corpus")
     i = Inputs(spark, tables_dir)
     write_catalog(i.catalog, f"{root}/catalog")
-    write_token_store(i.tokens, f"{root}/tokens")
+    write_token_lines(i.lines, f"{root}/tokens")
     catalog = read_catalog(spark, f"{root}/catalog")
     tokens = read_token_store(spark, f"{root}/tokens")
     counts = tokens.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_tokens"))
