@@ -38,6 +38,9 @@ def running_sums(numbered: DataFrame, lexicons: DataFrame) -> DataFrame:
                 (pos % BLOCK_TOKENS).cast("int").alias("at"), "score")
     )
     key = ["lexicon", "file", "block"]
+    # A block's scores travel together, so that its names are shuffled once and not with every score.
+    together = scored.groupBy(*key).agg(F.collect_list(F.struct("at", "score")).alias("scores"))
+    scored = together.select(*key, F.inline("scores"))
     in_order = Window.partitionBy(*key).orderBy("at")
     sums = F.struct(F.sum("score").over(in_order).alias("score"), F.count("*").over(in_order).alias("matches"))
     # A sum holds for all positions after its own up to the next scored one.
