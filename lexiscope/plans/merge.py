@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lexiscope.operators.tokens import attach_documents, block_words, numbered_tokens, sum_before
 from lexiscope.plans.joins import small_side
-from lexiscope.session import checkpoint_root
+from lexiscope.sources.stores import stored
 from lexiscope.sources.tables import CORPUS_LINES_SCHEMA
 from lexiscope.sources.versions import Versions
 
@@ -84,10 +84,9 @@ class TokenTable:
         Only new lines are tokenized.  Lines received before change nothing; if
         there are no others, no version is made.
         """
-        checkpoint_root(self.spark)
         version = self.versions.latest()
         index = self.index(version)
-        incoming = block_words(new_lines.select(*CORPUS_LINES_SCHEMA.fieldNames())).checkpoint()
+        incoming = stored(block_words(new_lines.select(*CORPUS_LINES_SCHEMA.fieldNames())), "incoming-lines")
         touched = index.join(small_side(incoming.select(*BLOCK).distinct()), BLOCK, "left_semi")
         in_order = Window.partitionBy(*BLOCK).orderBy("line_no", "late")
         merged = (
