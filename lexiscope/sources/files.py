@@ -30,17 +30,15 @@ def _skipped_files(folder: str) -> list[tuple[str, str]]:
 
 
 def _read_whole_files(folder: str):
-    """Task-side reader: each row's file read whole and decoded as UTF-8."""
+    """Task-side reader: each row's file read whole and decoded as UTF-8, one file in memory at a time."""
     uri = folder if "://" in folder else None
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs = pafs.FileSystem.from_uri(uri)[0] if uri else pafs.LocalFileSystem()
         for batch in batches:
-            texts = []
-            for path in batch["path"]:
+            for path, name in zip(batch["path"], batch["file"]):
                 with fs.open_input_stream(path) as fh:
-                    texts.append(fh.read().decode("utf-8", errors="replace"))
-            yield pd.DataFrame({"file": batch["file"], "text": texts})
+                    yield pd.DataFrame({"file": [name], "text": [fh.read().decode("utf-8", errors="replace")]})
 
     return read
 

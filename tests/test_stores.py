@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +32,17 @@ def test_text_folder_keeps_names_and_bytes(spark, scratch):
     assert got == contents
 
 
+def test_hidden_files_are_read_one_at_a_time(scratch):
+    # File names and texts made up for the test.
+    names = ["_one.txt", ".two.txt", "_three.txt"]
+    for name in names:
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write(f"text of {name}")
+    listed = pd.DataFrame({"path": [os.path.join(scratch, n) for n in names], "file": names})
+    frames = list(files._read_whole_files(scratch)(iter([listed])))
+    assert [list(f.itertuples(index=False, name=None)) for f in frames] == [[(n, f"text of {n}")] for n in names]
+
+
 def test_manifest_csv_round_trip(spark, scratch):
     # Manifest rows made up for the test, with commas, quotes, padding and nulls.
     manifest = spark.createDataFrame(
