@@ -9,7 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiscope.session import checkpoint_root
+from lexiscope.plans.joins import small_side
+from lexiscope.session import checkpoint_root, enough_tasks
+from lexiscope.sources.stores import stored
 
 
 def corpus_word_frequencies(words: DataFrame) -> DataFrame:
@@ -46,10 +48,12 @@ def characteristic_words(words: DataFrame, k: int = 15) -> DataFrame:
     """(doc_id, word, n, n_docs, tf_idf): the ``k`` words that mark each document most, ties kept.
 
     ``tf_idf`` is the word's share of the document's tokens times the log of
-    how rare it is among documents.  Words are counted per document before any
-    other shuffle, so later steps see distinct words only.
+    how rare it is among documents.  Words are counted per document once and the
+    counts stored, so later steps see distinct words only.  Documents are dealt to
+    more tasks as the corpus grows.
     """
-    counts = words.groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(words.groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    tasks = enough_tasks(counts)
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"))
     documents = counts.agg(F.count_distinct("doc_id")).scalar()
     whole = Window.partitionBy("doc_id")
@@ -57,7 +61,9 @@ def characteristic_words(words: DataFrame, k: int = 15) -> DataFrame:
         Window.unboundedPreceding, Window.unboundedFollowing
     )
     share = F.col("n") / F.sum("n").over(whole)
-    scored = counts.join(spread, "word").withColumn("tf_idf", share * F.log(documents / F.col("n_docs")))
+    rated = counts.join(small_side(spread), "word")
+    rated = rated.repartition(tasks, "doc_id") if tasks else rated
+    scored = rated.withColumn("tf_idf", share * F.log(documents / F.col("n_docs")))
     cut = F.coalesce(F.nth_value("tf_idf", k).over(ranked), F.lit(0.0))
     return (
         scored.withColumn("_cut", cut)

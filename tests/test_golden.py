@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import pytest
 
+from lexiscope import session
 from lexiscope.operators import emotions as emo
 from lexiscope.operators import sentiment as sen
 from lexiscope.operators.catalog import catalog_labels
 from lexiscope.operators.lexicons import lexicon_emotions, scored_lexicon
 from lexiscope.operators.tokens import doc_words, token_counts, token_positions
+from lexiscope.operators.words import characteristic_words
 from tests.helpers import lexicons_df, lines_df, manifest_df, rows
 
 DOCS = {
@@ -162,3 +164,14 @@ def test_lexicon_forms(corpus):
     assert rows(scored_lexicon(lex, "nrc"), "word", "score") == [("bad", -1), ("good", 1), ("hate", -1)]
     with pytest.raises(ValueError):
         scored_lexicon(lex, "vader")
+
+
+def test_word_counts_take_more_tasks_for_more_lines(spark, monkeypatch):
+    docs = {f"{k}.txt": "\n".join(f"common word{k} line{n}" for n in range(10)) for k in range(20)}
+    lines, catalog = lines_df(spark, docs), catalog_labels(manifest_df(spark, list(docs)))
+    columns = ["doc_id", "word", "n", "n_docs", "tf_idf"]
+    want = rows(characteristic_words(doc_words(catalog, lines), 3), *columns)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    words = doc_words(catalog, lines)
+    assert words.rdd.getNumPartitions() == 20
+    assert rows(characteristic_words(words, 3), *columns) == want
