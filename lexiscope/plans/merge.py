@@ -19,7 +19,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexiscope.operators.tokens import attach_documents, block_words, numbered_tokens, sum_before
+from lexiscope.functions.text import kept_tokens
+from lexiscope.operators.tokens import attach_documents, numbered_tokens, sum_before, with_blocks
 from lexiscope.plans.joins import small_side
 from lexiscope.sources.stores import stored
 from lexiscope.sources.tables import CORPUS_LINES_SCHEMA
@@ -86,21 +87,23 @@ class TokenTable:
         """
         version = self.versions.latest()
         index = self.index(version)
-        incoming = stored(block_words(new_lines.select(*CORPUS_LINES_SCHEMA.fieldNames())), "incoming-lines")
-        touched = index.join(small_side(incoming.select(*BLOCK).distinct()), BLOCK, "left_semi")
+        incoming = with_blocks(new_lines.select(*CORPUS_LINES_SCHEMA.fieldNames()))
+        touched = index.join(small_side(incoming.select(*BLOCK).distinct()), BLOCK, "left_semi") if version else index
         in_order = Window.partitionBy(*BLOCK).orderBy("line_no", "late")
+        before = F.lag(F.struct("line_no")).over(in_order)
+        known = self._stored_lines(touched, version).select(*BLOCK, "line_no", "words", F.lit(False).alias("late"))
+        # Stored words and new texts are shuffled once, together; new lines are split into words where they meet.
         merged = (
-            self._stored_lines(touched, version)
-            .select(*BLOCK, "line_no", "words", F.lit(False).alias("late"))
-            .unionByName(incoming.where(F.size("words") > 0).withColumn("late", F.lit(True)))
-            .withColumn("repeated", F.coalesce(F.lag("line_no").over(in_order) == F.col("line_no"), F.lit(False)))
+            known.unionByName(incoming.withColumn("late", F.lit(True)), allowMissingColumns=True)
+            .withColumn("repeated", before.eqNullSafe(F.struct("line_no")))
             .where("not repeated")
-            .withColumn("fresh", F.max("late").over(Window.partitionBy(*BLOCK)))
+            .withColumn("words", F.when(F.col("late"), kept_tokens(F.col("text"))).otherwise(F.col("words")))
             .withColumn("in_block", sum_before(in_order, F.size("words")))
-            .where("fresh")
+            .withColumn("fresh", F.max(F.col("late") & (F.size("words") > 0)).over(Window.partitionBy(*BLOCK)))
+            .where("fresh and size(words) > 0")
         )
         path, segment = self._write_segment(merged)
-        totals = segment.groupBy(*BLOCK, "segment").agg(F.sum(F.size("words")).alias("n_tokens"))
+        totals = stored(segment.groupBy(*BLOCK, "segment").agg(F.sum(F.size("words")).alias("n_tokens")), "block-totals")
         if totals.isEmpty():
             self.versions.discard(path)
             return version

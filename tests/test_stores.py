@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lexiscope.jobs.common import Inputs
 from lexiscope.operators.lexicons import lexicon_bundle
 from lexiscope.operators.tokens import token_positions
+from lexiscope.plans import merge
 from lexiscope.plans.merge import TokenTable
 from lexiscope.sources import files, stores
 from lexiscope.sources.tables import MANIFEST_SCHEMA
@@ -138,3 +139,16 @@ def test_token_table_merge_handles_late_and_repeated_lines(spark, scratch):
     stored = rows(table.file_tokens(), "file", "pos", "word")
     assert table.merge(lines) == 2  # the same lines again make no version
     assert rows(table.file_tokens(), "file", "pos", "word") == stored
+
+
+def test_merge_writes_new_words_once(spark, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(merge, "stored", lambda df, name: kept.append(df.columns) or stores.stored(df, name))
+    lines = lines_df(spark, {"a.txt": "one two\n12 34\nthree", "b.txt": "5\n6"})
+    table = TokenTable(spark, os.path.join(scratch, "table"))
+    table.merge(lines.where("line_no = 1").union(lines.where("line_no = 1")))
+    assert table.merge(lines) == 2
+    assert rows(table.file_tokens(), "file", "pos", "word") == [
+        ("a.txt", 0, "one"), ("a.txt", 1, "two"), ("a.txt", 2, "three")
+    ]
+    assert not any({"words", "text"} & set(columns) for columns in kept)
