@@ -146,6 +146,19 @@ def test_attention_gradients_and_single_scoring():
     assert len(model.score([draw.integers(8, size=n) for n in sizes])) == sum(sizes)
 
 
+def test_training_steps_leave_out_absent_subwords():
+    """The work of a step follows the batch, not the number of all subwords."""
+    model = attention_lm.AttentionModel(np.log(np.full(40_000, 1 / 40_000)))
+    inputs = np.tile([5, 9, 30_000, 9], (2, attention_lm.WINDOW // 4))
+    found = model.row_gradients(inputs, 2 * inputs + 1)
+    assert sorted(found) == sorted(model.weights)
+    assert list(found["embed"][0]) == list(found["end_bias"][0]) == [5, 9, 30_000]
+    assert len(found["out"][0]) == len(found["bias"][0]) == 2 * attention_lm.GROUP
+    before = {k: w.copy() for k, w in model.weights.items()}
+    attention_lm.Adam(model.weights).step(found, 0.01)
+    assert list(np.flatnonzero((model.weights["embed"] != before["embed"]).any(1))) == [5, 9, 30_000]
+
+
 def test_probabilities_of_all_that_can_follow_add_up_to_one():
     """Eight subwords, each inside or at the end of a word."""
     kinds = attention_lm.subword_classes(np.arange(8, 0, -1), np.array([8, 0, 3, 2, 1, 0, 2, 0]))
