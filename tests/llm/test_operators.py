@@ -159,6 +159,16 @@ def test_training_steps_leave_out_absent_subwords():
     assert list(np.flatnonzero((model.weights["embed"] != before["embed"]).any(1))) == [5, 9, 30_000]
 
 
+@pytest.mark.parametrize("ends", [[3], [*range(18), *range(24, 32)]])
+def test_training_counts_every_subword_once(ends):
+    """Less than half of the subwords end a word, unless padding or the overlap of windows counts again."""
+    text = np.zeros(4 if len(ends) == 1 else 56, np.int64)
+    text[ends] = 1
+    model = attention_lm.AttentionModel(np.log(np.full(8, 1 / 8)))
+    model.read([[text]])
+    assert model.weights["end_bias"][0] < 0
+
+
 def test_probabilities_of_all_that_can_follow_add_up_to_one():
     """Eight subwords, each inside or at the end of a word."""
     kinds = attention_lm.subword_classes(np.arange(8, 0, -1), np.array([8, 0, 3, 2, 1, 0, 2, 0]))
